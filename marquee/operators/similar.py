@@ -23,7 +23,7 @@ def _stored_links(cat: Catalog, kind: str | None = None) -> DataFrame:
     return links.join(titles.select(*TITLE_KEY), TITLE_KEY, "left_semi")
 
 
-def similar_to(cat: Catalog, kind: str, title_id: int, k: int = 2) -> DataFrame:
+def similar_to(cat: Catalog, kind: str, title_id: int | Column, k: int = 2) -> DataFrame:
     """The ``k`` titles most like one stored title: ``rank, title_id,
     shared_genres`` plus a poster card. Empty when the title is not stored or
     has no genre.
@@ -32,10 +32,11 @@ def similar_to(cat: Catalog, kind: str, title_id: int, k: int = 2) -> DataFrame:
     other titles are counted per candidate with a partial aggregate; the
     ranking keeps ``k`` rows per task before the final merge.
     """
+    target_id = title_id if isinstance(title_id, Column) else F.lit(title_id)
     links = _stored_links(cat, kind)
-    target = links.filter(F.col("title_id") == F.lit(title_id)).select("kind", "genre_name").distinct()
+    target = links.filter(F.col("title_id") == target_id).select("kind", "genre_name").distinct()
     shared = (
-        links.filter(F.col("title_id") != F.lit(title_id))
+        links.filter(F.col("title_id") != target_id)
         .join(F.broadcast(target), ["kind", "genre_name"])
         .groupBy(*TITLE_KEY)
         .agg(F.count_distinct("genre_name").cast("int").alias("shared_genres"))
@@ -53,11 +54,13 @@ def similar_to(cat: Catalog, kind: str, title_id: int, k: int = 2) -> DataFrame:
     )
 
 
-def genre_subsets(sig: str | Column) -> Column:
-    """Every non-empty subset of a sorted genre array (2^n - 1 arrays)."""
-    s = F.col(sig) if isinstance(sig, str) else sig
-    masks = F.sequence(F.lit(1), F.shiftleft(F.lit(1), F.size(s)) - 1)
-    return F.transform(masks, lambda m: F.filter(s, lambda g, i: F.shiftright(m, i).bitwiseAND(1) == 1))
+def genre_subsets(sig: str) -> Column:
+    """Every non-empty subset of the sorted genre array in column ``sig``
+    (2^n - 1 arrays, each bit of a mask choosing one genre)."""
+    return F.expr(
+        f"transform(sequence(1, shiftleft(1, size({sig})) - 1), "
+        f"m -> filter({sig}, (g, i) -> (shiftright(m, i) & 1) = 1))"
+    )
 
 
 def similar_titles_all(cat: Catalog, k: int = 2) -> DataFrame:
