@@ -70,7 +70,7 @@ def strict_date(text: str | Column) -> Column:
     """Parse 'year-month-day' (one or two digit month and day); anything else,
     or an impossible date such as 2021-02-30, gives null."""
     s = col(text)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, F.lit("yyyy-M-d")))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, "yyyy-M-d"))
 
 
 def image_url(path: str | Column, base: str = IMAGE_BASE) -> Column:
