@@ -106,7 +106,7 @@ SELECT 'tv' AS kind, r.id AS title_id, r.name AS title, r.overview, img.poster,
 FROM rows r LEFT JOIN img ON img.kind = 'tv' AND img.title_id = r.id
 """
 
-_REASON_SQL = f"""
+REASON_SQL = f"""
 CASE WHEN poster IS NULL THEN 'missing poster'
      WHEN background IS NULL THEN 'missing background'
      WHEN release_date IS NULL THEN 'missing or invalid release date'
@@ -125,7 +125,7 @@ WITH cand AS (
   SELECT kind, title_id, title, overview, poster, background, NULL, rating, release_date, category
   FROM ({BUILD_SERIES_SQL})
 ),
-r AS (SELECT kind, title_id, {_REASON_SQL} AS reason FROM cand)
+r AS (SELECT kind, title_id, {REASON_SQL} AS reason FROM cand)
 SELECT kind, title_id, reason IS NULL AS accepted, reason FROM r
 """
 
@@ -154,7 +154,7 @@ UNION ALL
 SELECT 'tv', id, videos.results[1].key FROM ({_CURRENT_SERIES_SQL}) WHERE videos IS NOT NULL
 """
 
-_CAST_ENTRIES_SQL = """
+CAST_ENTRIES_SQL = """
 WITH cr AS (SELECT DISTINCT ON (kind, id) kind, id, "cast" FROM credit_docs),
 e AS (SELECT kind, id, unnest("cast"[1:6]) AS c, generate_subscripts("cast"[1:6], 1) AS i FROM cr)
 SELECT kind, id AS title_id, CAST(i - 1 AS INTEGER) AS position, c.id AS person_id, c.name AS name FROM e
@@ -162,12 +162,12 @@ SELECT kind, id AS title_id, CAST(i - 1 AS INTEGER) AS position, c.id AS person_
 
 BUILD_TITLE_CAST_SQL = f"""
 SELECT kind, title_id, person_id, CAST(min(position) AS INTEGER) AS billing
-FROM ({_CAST_ENTRIES_SQL}) WHERE name IS NOT NULL AND name <> ''
+FROM ({CAST_ENTRIES_SQL}) WHERE name IS NOT NULL AND name <> ''
 GROUP BY kind, title_id, person_id
 """
 
 BUILD_ACTORS_SQL = f"""
-WITH ids AS (SELECT DISTINCT kind, person_id FROM ({_CAST_ENTRIES_SQL})),
+WITH ids AS (SELECT DISTINCT kind, person_id FROM ({CAST_ENTRIES_SQL})),
 p AS ({READ_PERSON_DOCS_SQL})
 SELECT ids.kind, ids.person_id, p.name, p.picture FROM ids JOIN p USING (person_id)
 """

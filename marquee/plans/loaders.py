@@ -22,6 +22,7 @@ from marquee.functions import columns as C
 from marquee.operators import ingest as I
 from marquee.operators import quality as Q
 from marquee.session import scratch_location
+from marquee.plans import ingest as SQL
 from marquee.sources import documents as docs
 from marquee.sources.catalog_store import CatalogStore, row_counts
 from marquee.sources.tables import read_raw
@@ -30,6 +31,107 @@ AS_OF = dt.date(2024, 1, 31)
 LEAD_ROLE = {"movie": "director", "tv": "creator"}
 
 
+# --- SQL statements of the loaders' results over the landed and stored tables --
+
+def _listed_sql(kind: str) -> str:
+    return f"SELECT DISTINCT title_id FROM ({SQL.READ_LISTING_SQL}) WHERE kind = '{kind}'"
+
+
+_TITLE_COLUMNS_SQL = (
+    "kind, title_id, title, overview, poster, background, runtime_min, season_count, rating, release_date, "
+    "lead_id, trailer_key, category"
+)
+
+
+def _load_titles_sql(kind: str, built: str, listed: str | None) -> str:
+    extra = "NULL::INTEGER AS season_count" if kind == "movie" else "NULL::INTEGER AS runtime_min"
+    only_listed = f"AND title_id IN ({listed})" if listed else ""
+    return f"""
+WITH b AS (SELECT *, {extra} FROM ({built})),
+v AS (SELECT *, {SQL.REASON_SQL} AS reason FROM b)
+SELECT {_TITLE_COLUMNS_SQL} FROM v
+WHERE reason IS NULL {only_listed}
+  AND NOT EXISTS (SELECT 1 FROM catalog_titles t WHERE t.kind = v.kind AND t.title_id = v.title_id)
+"""
+
+
+LOAD_MOVIE_TITLES_SQL = _load_titles_sql("movie", SQL.BUILD_MOVIES_SQL, _listed_sql("movie"))
+LOAD_SERIES_TITLES_SQL = _load_titles_sql("tv", SQL.BUILD_SERIES_SQL, _listed_sql("tv"))
+#: The continuous movie loader treats every movie with a document as listed.
+STREAM_TITLE_DOCS_SQL = _load_titles_sql("movie", SQL.BUILD_MOVIES_SQL, None)
+
+
+def _new_people_sql(kind: str, role: str, ids: str, person_join: str) -> str:
+    return f"""
+WITH ids AS ({ids}),
+p AS ({SQL.READ_PERSON_DOCS_SQL})
+SELECT '{kind}' AS kind, '{role}' AS role, ids.person_id, p.name, p.picture
+FROM ids {person_join} JOIN p USING (person_id)
+WHERE NOT EXISTS (SELECT 1 FROM catalog_people c WHERE c.kind = '{kind}' AND c.role = '{role}'
+                  AND c.person_id = ids.person_id)
+"""
+
+
+LOAD_MOVIE_DIRECTORS_SQL = _new_people_sql(
+    "movie", "director",
+    f"SELECT DISTINCT director_id AS person_id FROM ({SQL.EXTRACT_DIRECTORS_SQL}) "
+    f"WHERE director_id IS NOT NULL AND title_id IN ({_listed_sql('movie')})",
+    "LEFT",
+)
+LOAD_SERIES_CREATORS_SQL = _new_people_sql(
+    "tv", "creator",
+    f"SELECT DISTINCT person_id FROM ({SQL.EXTRACT_CREATORS_SQL}) "
+    f"WHERE person_id IS NOT NULL AND title_id IN ({_listed_sql('tv')})",
+    "LEFT",
+)
+
+
+def _actors_ids_sql(kind: str) -> str:
+    return (
+        f"SELECT DISTINCT person_id FROM ({SQL.CAST_ENTRIES_SQL}) "
+        f"WHERE kind = '{kind}' AND person_id IS NOT NULL AND title_id IN ({_listed_sql(kind)})"
+    )
+
+
+LOAD_MOVIE_ACTORS_SQL = _new_people_sql("movie", "actor", _actors_ids_sql("movie"), "")
+LOAD_SERIES_ACTORS_SQL = _new_people_sql("tv", "actor", _actors_ids_sql("tv"), "")
+
+
+def _cast_links_sql(kind: str) -> str:
+    return f"""
+WITH l AS (SELECT * FROM ({SQL.BUILD_TITLE_CAST_SQL}) WHERE kind = '{kind}')
+SELECT l.kind, l.title_id, l.person_id, l.billing FROM l
+WHERE EXISTS (SELECT 1 FROM catalog_titles t WHERE t.kind = l.kind AND t.title_id = l.title_id)
+  AND NOT EXISTS (SELECT 1 FROM catalog_title_cast c WHERE c.kind = l.kind AND c.title_id = l.title_id
+                  AND c.person_id = l.person_id)
+"""
+
+
+LOAD_MOVIE_CAST_LINKS_SQL = _cast_links_sql("movie")
+LOAD_SERIES_CAST_LINKS_SQL = _cast_links_sql("tv")
+
+LOAD_GENRE_VOCABULARY_SQL = """
+SELECT DISTINCT kind, genre_name FROM (SELECT kind, unnest(genres).name AS genre_name FROM genre_lists)
+WHERE genre_name IS NOT NULL
+"""
+
+
+def _genre_links_sql(kind: str) -> str:
+    return f"""
+WITH l AS (SELECT * FROM ({SQL.BUILD_TITLE_GENRES_SQL}) WHERE kind = '{kind}')
+SELECT l.kind, l.title_id, l.genre_name FROM l
+WHERE l.title_id IN ({_listed_sql(kind)})
+  AND EXISTS (SELECT 1 FROM catalog_titles t WHERE t.kind = l.kind AND t.title_id = l.title_id)
+  AND EXISTS (SELECT 1 FROM ({LOAD_GENRE_VOCABULARY_SQL}) v WHERE v.kind = l.kind AND v.genre_name = l.genre_name)
+  AND NOT EXISTS (SELECT 1 FROM catalog_title_genres g WHERE g.kind = l.kind AND g.title_id = l.title_id
+                  AND g.genre_name = l.genre_name)
+"""
+
+
+LOAD_MOVIE_GENRE_LINKS_SQL = _genre_links_sql("movie")
+LOAD_SERIES_GENRE_LINKS_SQL = _genre_links_sql("tv")
+
+
 def open_store(spark: SparkSession, location: str, target: str | None) -> CatalogStore:
     """The catalog to load into: ``target`` over the stored catalog at ``location``
     (a fresh location under the shared folder when ``target`` is omitted)."""
