@@ -11,7 +11,7 @@ from marquee.sources.tables import read_catalog
 def _browse_sql(kind: str, where: str = "TRUE") -> str:
     return f"""
 WITH g AS (
-  SELECT kind, title_id, list_sort(list(genre_name)) AS genre_names
+  SELECT kind, title_id, list_sort(list(DISTINCT genre_name)) AS genre_names
   FROM catalog_title_genres WHERE kind = '{kind}' GROUP BY kind, title_id
 )
 SELECT t.title_id, t.title, t.overview, t.background,

@@ -9,7 +9,7 @@ from marquee.operators.details import Ids
 from marquee.sources.tables import read_catalog
 
 _GENRES_SQL = """
-SELECT kind, title_id, list_sort(list(genre_name)) AS genre_names
+SELECT kind, title_id, list_sort(list(DISTINCT genre_name)) AS genre_names
 FROM catalog_title_genres GROUP BY kind, title_id
 """
 

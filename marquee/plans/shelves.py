@@ -20,7 +20,7 @@ AS_OF = dt.date(2024, 1, 31)
 # Shared SQL pieces: genre lists per title, runtime text, poster columns.
 _GENRES_SQL = """
 genre_lists AS (
-  SELECT kind, title_id, list_sort(list(genre_name)) AS genre_names
+  SELECT kind, title_id, list_sort(list(DISTINCT genre_name)) AS genre_names
   FROM catalog_title_genres GROUP BY kind, title_id
 )"""
 _RUNTIME_SQL = (

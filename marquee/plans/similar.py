@@ -32,7 +32,7 @@ r AS (
   FROM c JOIN catalog_titles t ON t.kind = '{kind}' AND t.title_id = c.title_id
   QUALIFY rank <= 2
 ),
-g AS (SELECT kind, title_id, list_sort(list(genre_name)) AS genre_names FROM catalog_title_genres GROUP BY ALL)
+g AS (SELECT kind, title_id, list_sort(list(DISTINCT genre_name)) AS genre_names FROM catalog_title_genres GROUP BY ALL)
 SELECT CAST(r.rank AS INTEGER) AS rank, r.title_id, CAST(r.shared AS INTEGER) AS shared_genres, t.title,
        t.overview, t.poster, t.rating, CAST(year(t.release_date) AS INTEGER) AS release_year,
        coalesce(g.genre_names, []::VARCHAR[]) AS genre_names, {tail}

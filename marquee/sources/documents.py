@@ -19,10 +19,15 @@ PAGE_BLOCK = 1024
 
 def earliest_versions(docs: DataFrame, key: list[str], order: str = "fetched_at") -> DataFrame:
     """One row per ``key``: the version with the smallest ``order``, plus
-    ``versions`` (rows landed for that key, copies included)."""
+    ``versions`` (rows landed for that key, copies included).
+
+    Versions fetched at the same instant are normally copies; when they differ,
+    a hash of their content breaks the tie, so every run picks the same one.
+    """
     rest = [c for c in docs.columns if c not in key]
     picked = docs.groupBy(*key).agg(
-        F.min_by(F.struct(*rest), order).alias("_doc"), F.count(F.lit(1)).alias("versions")
+        F.min_by(F.struct(*rest), F.struct(F.col(order), F.xxhash64(*rest))).alias("_doc"),
+        F.count(F.lit(1)).alias("versions"),
     )
     return picked.select(*key, "_doc.*", "versions")
 
