@@ -14,7 +14,11 @@ from marquee.operators import cards
 from marquee.schemas import TITLE_KEY
 from marquee.sources.tables import Catalog
 
-RANK_ORDER = (F.desc("shared_genres"), F.desc_nulls_last("release_date"), F.asc("title_id"))
+
+
+def rank_order() -> tuple:
+    """Most shared genres first, then the newest, then the smallest id."""
+    return (F.desc("shared_genres"), F.desc_nulls_last("release_date"), F.asc("title_id"))
 
 
 def _stored_links(cat: Catalog, kind: str | None = None) -> DataFrame:
@@ -42,7 +46,7 @@ def similar_to(cat: Catalog, kind: str, title_id: int | Column, k: int = 2) -> D
         .agg(F.count_distinct("genre_name").cast("int").alias("shared_genres"))
     )
     dated = shared.join(cat.titles.select(*TITLE_KEY, "release_date"), TITLE_KEY)
-    ranked = cards.first_k(dated, k, order=RANK_ORDER).select(*TITLE_KEY, "rank", "shared_genres")
+    ranked = cards.first_k(dated, k, order=rank_order()).select(*TITLE_KEY, "rank", "shared_genres")
     shelf = cards.attach_titles(ranked, cat.titles, cards.poster_card_columns(kind))
     shelf = cards.with_genre_names(shelf, cat.title_genres, keys_bounded=True)
     tail = (
