@@ -7,7 +7,9 @@ joined back to the title rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -25,18 +27,17 @@ def genre_names(title_genres: DataFrame) -> DataFrame:
     )
 
 
-def with_genre_names(df: DataFrame, title_genres: DataFrame, keys_bounded: bool = False) -> DataFrame:
+def with_genre_names(df: DataFrame, title_genres: DataFrame, short: ShortList | None = None) -> DataFrame:
     """Left-join each row's genre list ([] when it has none).
 
-    With ``keys_bounded`` the rows of ``df`` are a short list (a shelf of k
-    titles), so only their links are aggregated, behind a broadcast of the keys.
+    When the rows are a :class:`ShortList`, only the links of those titles are
+    read and aggregated.
     """
-    links = title_genres
-    if keys_bounded:
-        links = title_genres.join(F.broadcast(df.select(*TITLE_KEY)), TITLE_KEY, "left_semi")
-    return df.join(genre_names(links), TITLE_KEY, "left").withColumn(
-        "genre_names", C.sorted_or_empty("genre_names")
-    )
+    links = title_genres if short is None else short.only(title_genres)
+    genres = genre_names(links)
+    if short is not None:
+        genres = F.broadcast(genres)
+    return df.join(genres, TITLE_KEY, "left").withColumn("genre_names", C.sorted_or_empty("genre_names"))
 
 
 def has_genre(titles: DataFrame, title_genres: DataFrame) -> DataFrame:
@@ -54,9 +55,38 @@ def first_k(keys: DataFrame, k: int, partition: tuple[str, ...] = ("kind",), ord
     return keys.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def attach_titles(ranked: DataFrame, titles: DataFrame, columns: list) -> DataFrame:
-    """Join a short ranked key list back to the title rows for wide columns."""
-    return titles.join(F.broadcast(ranked), TITLE_KEY).select(*ranked.columns, *columns)
+class ShortList:
+    """A ranked key list known to hold at most ``bound`` rows.
+
+    The rows are brought to the driver (the same bounded transfer a broadcast
+    makes) and become a literal key predicate, which Spark pushes into the
+    Parquet scans of the title, genre and cast tables: the wide image columns
+    are then read only from row groups that can hold the listed titles.
+    """
+
+    def __init__(self, ranked: DataFrame, bound: int):
+        rows = ranked.limit(bound + 1).collect()
+        if len(rows) > bound:
+            raise ValueError(f"expected at most {bound} ranked rows")
+        self.rows = rows
+        self.frame = ranked.sparkSession.createDataFrame(rows, ranked.schema)
+
+    def predicate(self) -> Column:
+        """``(kind, title_id)`` in the list, as literals (false when empty)."""
+        by_kind: dict[str, list[int]] = {}
+        for r in self.rows:
+            by_kind.setdefault(r["kind"], []).append(int(r["title_id"]))
+        terms = [(F.col("kind") == k) & F.col("title_id").isin(ids) for k, ids in sorted(by_kind.items())]
+        return reduce(lambda a, b: a | b, terms, F.lit(False))
+
+    def only(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` whose title key is in the list."""
+        return df.filter(self.predicate())
+
+
+def attach_titles(short: ShortList, titles: DataFrame, columns: list) -> DataFrame:
+    """The listed keys with wide title columns, read only for those titles."""
+    return short.only(titles).join(F.broadcast(short.frame), TITLE_KEY).select(*short.frame.columns, *columns)
 
 
 def poster_card_columns(kind: str) -> list:

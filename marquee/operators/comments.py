@@ -62,14 +62,14 @@ def number_comments(accepted: DataFrame, start_ids: DataFrame | None = None) ->
     """Give accepted posts ``comment_id`` 1, 2, 3... per kind in order of
     ``(submitted_at, submission_id)``, after ``start_ids`` (``kind, last_id``).
 
-    Numbering runs per hour of submission with prefix sums across hours, so a
-    kind's posts are never sorted in one task.
+    Numbering runs per minute of submission with prefix sums across minutes,
+    so a kind's posts are never sorted in one task.
     """
     numbered = sequence_numbers(
         accepted,
         group=["kind"],
         order=["submitted_at", "submission_id"],
-        bucket=F.date_trunc("hour", "submitted_at"),
+        bucket=F.date_trunc("minute", "submitted_at"),
         name="seq",
     )
     if start_ids is None:

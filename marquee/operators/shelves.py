@@ -64,11 +64,11 @@ def _with_lead(df: DataFrame, people: DataFrame) -> DataFrame:
     return df.join(leads, ["kind", "lead_id"], "left_semi")
 
 
-def linked_actor_names(keys: DataFrame, cat: Catalog, n: int, distinct: bool) -> DataFrame:
-    """``kind, title_id, actor_names``: names of each title's linked actors in
-    person-id order, null names skipped, the first ``n`` kept (after removing
-    repeated names when ``distinct``). ``keys`` is a short list."""
-    links = cat.title_cast.join(F.broadcast(keys.select(*TITLE_KEY)), TITLE_KEY, "left_semi")
+def linked_actor_names(short: cards.ShortList, cat: Catalog, n: int, distinct: bool) -> DataFrame:
+    """``kind, title_id, actor_names``: names of each listed title's linked
+    actors in person-id order, null names skipped, the first ``n`` kept (after
+    removing repeated names when ``distinct``)."""
+    links = short.only(cat.title_cast)
     actors = cat.people.filter((F.col("role") == "actor") & F.col("name").isNotNull()).select(
         "kind", "person_id", "name"
     )
@@ -80,9 +80,9 @@ def linked_actor_names(keys: DataFrame, cat: Catalog, n: int, distinct: bool) ->
 
 def _poster_shelf(titles: DataFrame, title_genres: DataFrame, rule: Column, kind: str, k: int) -> DataFrame:
     eligible = _narrow(titles).filter(rule).select(*TITLE_KEY)
-    ranked = cards.first_k(eligible, k)
-    shelf = cards.attach_titles(ranked, titles, cards.poster_card_columns(kind))
-    shelf = cards.with_genre_names(shelf, title_genres, keys_bounded=True)
+    short = cards.ShortList(cards.first_k(eligible, k), k)
+    shelf = cards.attach_titles(short, titles, cards.poster_card_columns(kind))
+    shelf = cards.with_genre_names(shelf, title_genres, short)
     tail = "runtime_text" if kind == "movie" else "season_count"
     cols = ["rank", "title_id", "title", "overview", "poster", "rating", "release_year", "genre_names", tail]
     return shelf.select(*cols)
@@ -90,9 +90,9 @@ def _poster_shelf(titles: DataFrame, title_genres: DataFrame, rule: Column, kind
 
 def _backdrop_shelf(cat: Catalog, rule: Column, k: int) -> DataFrame:
     eligible = cards.has_genre(_narrow(cat.titles).filter(rule), cat.title_genres).select(*TITLE_KEY)
-    ranked = cards.first_k(eligible, k)
-    shelf = cards.attach_titles(ranked, cat.titles, cards.backdrop_card_columns())
-    shelf = cards.with_genre_names(shelf, cat.title_genres, keys_bounded=True)
+    short = cards.ShortList(cards.first_k(eligible, k), k)
+    shelf = cards.attach_titles(short, cat.titles, cards.backdrop_card_columns())
+    shelf = cards.with_genre_names(shelf, cat.title_genres, short)
     return shelf.select("rank", "title_id", "title", "overview", "background", "stars", "release_year", "genre_names")
 
 
@@ -103,9 +103,9 @@ def featured_movies(cat: Catalog, k: int = 5) -> DataFrame:
     up to three distinct actor names in person-id order."""
     eligible = _narrow(cat.titles).filter(featured_rule())
     eligible = eligible.join(cat.title_cast.select(*TITLE_KEY), TITLE_KEY, "left_semi").select(*TITLE_KEY)
-    ranked = cards.first_k(eligible, k)
+    short = cards.ShortList(cards.first_k(eligible, k), k)
     shelf = cards.attach_titles(
-        ranked,
+        short,
         cat.titles,
         [
             "title",
@@ -116,8 +116,8 @@ def featured_movies(cat: Catalog, k: int = 5) -> DataFrame:
             C.release_year().alias("release_year"),
         ],
     )
-    shelf = cards.with_genre_names(shelf, cat.title_genres, keys_bounded=True)
-    shelf = shelf.join(linked_actor_names(ranked, cat, 3, distinct=True), TITLE_KEY, "left")
+    shelf = cards.with_genre_names(shelf, cat.title_genres, short)
+    shelf = shelf.join(F.broadcast(linked_actor_names(short, cat, 3, distinct=True)), TITLE_KEY, "left")
     return shelf.select(
         "rank", "title_id", "title", "overview", "background", "runtime_text", "rating", "release_year",
         "genre_names", F.coalesce("actor_names", C.empty_strings()).alias("actor_names"),
@@ -153,14 +153,14 @@ def movie_of_month(cat: Catalog, month: int = 10) -> DataFrame:
     eligible = _narrow(cat.titles).filter(month_rule(month))
     eligible = eligible.join(cat.title_cast.select(*TITLE_KEY), TITLE_KEY, "left_semi")
     eligible = _with_lead(eligible, cat.people).select(*TITLE_KEY)
-    ranked = cards.first_k(eligible, 1)
-    shelf = cards.attach_titles(ranked, cat.titles, cards.poster_card_columns("movie") + ["lead_id"])
-    shelf = cards.with_genre_names(shelf, cat.title_genres, keys_bounded=True)
+    short = cards.ShortList(cards.first_k(eligible, 1), 1)
+    shelf = cards.attach_titles(short, cat.titles, cards.poster_card_columns("movie") + ["lead_id"])
+    shelf = cards.with_genre_names(shelf, cat.title_genres, short)
     directors = cat.people.filter((F.col("kind") == "movie") & (F.col("role") == "director")).select(
         F.col("person_id").alias("lead_id"), F.col("name").alias("director_name")
     )
     shelf = shelf.join(directors, "lead_id", "left")
-    shelf = shelf.join(linked_actor_names(ranked, cat, 2, distinct=False), TITLE_KEY, "left")
+    shelf = shelf.join(F.broadcast(linked_actor_names(short, cat, 2, distinct=False)), TITLE_KEY, "left")
     return shelf.select(
         "title_id", "title", "overview", "poster", "rating", "release_year", "genre_names", "runtime_text",
         "director_name", F.coalesce("actor_names", C.empty_strings()).alias("actor_names"),

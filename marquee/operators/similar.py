@@ -47,8 +47,9 @@ def similar_to(cat: Catalog, kind: str, title_id: int | Column, k: int = 2) -> D
     )
     dated = shared.join(cat.titles.select(*TITLE_KEY, "release_date"), TITLE_KEY)
     ranked = cards.first_k(dated, k, order=rank_order()).select(*TITLE_KEY, "rank", "shared_genres")
-    shelf = cards.attach_titles(ranked, cat.titles, cards.poster_card_columns(kind))
-    shelf = cards.with_genre_names(shelf, cat.title_genres, keys_bounded=True)
+    short = cards.ShortList(ranked, k)
+    shelf = cards.attach_titles(short, cat.titles, cards.poster_card_columns(kind))
+    shelf = cards.with_genre_names(shelf, cat.title_genres, short)
     tail = (
         ["runtime_text"] if kind == "movie" else [F.coalesce("season_count", F.lit(0)).alias("season_count")]
     )

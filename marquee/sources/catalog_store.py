@@ -1,10 +1,12 @@
 """Writable catalog tables: Parquet folders split by ``kind``.
 
 Parquet has no keys and no in-place update, so catalog tables only grow:
-loaders compute the rows whose key is new, cut their lineage with
-``checkpoint()`` (written to the shared ``spark.checkpoint.dir``, so a lost
-executor cannot lose them), and append them. Every write is an anti join
-against what is already stored, so rerunning a load after a stop adds nothing.
+loaders compute the rows whose key is new and append them as one load, a
+folder ``load=<id>`` below the table split by ``kind``. The rows a load added
+are read back from that folder, which cuts their lineage on shared storage, so
+no executor loss can lose or recompute them differently. Every write is an
+anti join against what is already stored, so rerunning a load after a stop
+adds nothing; a load whose job failed never committed its folder.
 
 A store may sit on top of a read-only base catalog (for example, a snapshot
 produced by an earlier system); reads then see base rows and added rows
@@ -13,6 +15,9 @@ together, and base rows always win.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,9 +80,7 @@ class CatalogStore:
         """
         _file, schema, key = STORE_TABLES[name]
         fresh = insert_new(self.read(name), incoming.select(*schema.fieldNames()), key, prefer)
-        fresh = fresh.checkpoint()
-        fresh.write.mode("append").partitionBy("kind").parquet(self.path(name))
-        return fresh
+        return write_load(self.spark, fresh, self.path(name), schema, key, "append")
 
     def write_side(self, name: str, df: DataFrame, mode: str = "append") -> None:
         """Write a side table (rejects, load notes) under ``location/<name>``."""
@@ -87,6 +90,27 @@ class CatalogStore:
         return read_parquet_or_empty(self.spark, f"{self.location}/{name}", schema)
 
 
+def clustered(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows sorted by key inside each task, so every Parquet row group covers a
+    narrow key range and key filters can skip the others (no extra shuffle)."""
+    return df.sortWithinPartitions(*key)
+
+
+def new_load_id() -> str:
+    """A load folder name that sorts by time and never repeats."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_load(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, key: list[str],
+               mode: str) -> DataFrame:
+    """Write ``rows`` as one load of the table at ``path`` (replacing every
+    earlier load when ``mode='overwrite'``) and return them read back."""
+    load = new_load_id()
+    out = clustered(rows.select(*schema.fieldNames()), key).withColumn("load", F.lit(load))
+    out.write.mode(mode).partitionBy("load", "kind").parquet(path)
+    return read_parquet_or_empty(spark, f"{path}/load={load}", schema)
+
+
 def row_counts(store_tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, kind, row_count`` for kinds 'movie' and 'tv' (0 included)."""
     parts = []
@@ -115,9 +139,9 @@ def write_catalog(spark: SparkSession, tables: dict[str, DataFrame], location: s
         raise ValueError("mode must be 'overwrite' or 'append'")
     store = CatalogStore(spark, location)
     for name, df in tables.items():
-        _file, schema, _key = STORE_TABLES[name]
+        _file, schema, key = STORE_TABLES[name]
         if mode == "overwrite":
-            df.select(*schema.fieldNames()).write.mode("overwrite").partitionBy("kind").parquet(store.path(name))
+            write_load(spark, df, store.path(name), schema, key, "overwrite")
         else:
             store.append(name, df)
     return row_counts({name: store.added(name) for name in tables})

@@ -2,8 +2,10 @@
 
 The asset table holds ``url, content``. Image requests of many rows and slots
 (poster, background, profile picture) are resolved with one join against the
-assets, so the image bytes are shuffled once, and then folded back per row.
-An empty (zero-byte) content is an available image, not a missing one.
+assets and folded back per row, so the asset table is read and shuffled once
+and only matched images move again. A URL landed twice with different bytes
+resolves to the smallest content, so repeated loads agree. An empty
+(zero-byte) content is an available image, not a missing one.
 """
 
 from __future__ import annotations
@@ -14,12 +16,6 @@ from pyspark.sql import functions as F
 from marquee.functions import columns as C
 
 
-def distinct_assets(assets: DataFrame) -> DataFrame:
-    """One content per URL. A URL landed twice with different bytes keeps the
-    smallest content, so repeated loads resolve it the same way."""
-    return assets.groupBy("url").agg(F.min("content").alias("content"))
-
-
 def attach_images(
     df: DataFrame, assets: DataFrame, key: list[str], slots: dict[str, str], base: str = C.IMAGE_BASE
 ) -> DataFrame:
@@ -32,9 +28,9 @@ def attach_images(
             F.array(*[F.struct(F.lit(name).alias("slot"), C.image_url(path, base).alias("url")) for name, path in slots.items()])
         ).alias("r"),
     ).select(*key, "r.slot", "r.url").filter(F.col("url").isNotNull())
-    found = requests.join(distinct_assets(assets), "url")
+    found = requests.join(assets.select("url", "content"), "url")
     folded = found.groupBy(*key).agg(
-        *[F.first(F.when(F.col("slot") == name, F.col("content")), ignorenulls=True).alias(name) for name in slots]
+        *[F.min(F.when(F.col("slot") == name, F.col("content"))).alias(name) for name in slots]
     )
     return df.join(folded, key, "left")
 

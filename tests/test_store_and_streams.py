@@ -38,7 +38,9 @@ def test_write_catalog_round_trip_and_append(spark):
         assert spark_rows(back.table(name)) == spark_rows(df), name
     again = {(r.table_name, r.kind): r.row_count for r in write_catalog(spark, tables, target, "append").collect()}
     assert again == first
-    assert os.path.isdir(os.path.join(target, "catalog_titles.parquet", "kind=movie"))
+    loads = [d for d in os.listdir(os.path.join(target, "catalog_titles.parquet")) if d.startswith("load=")]
+    assert len(loads) == 1
+    assert os.path.isdir(os.path.join(target, "catalog_titles.parquet", loads[0], "kind=movie"))
 
 
 def test_empty_strings_and_nulls_stay_apart(spark):
