@@ -7,9 +7,12 @@ pushes filters into the scan from there.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
 
@@ -23,6 +26,48 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(location, name))
 
 
+CORRUPT = "_corrupt_record"
+
+
+def read_json_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Landed JSON-lines documents of table ``name`` with its declared schema.
+
+    A malformed line does not stop the load: it comes back with null fields and
+    its raw text in ``_corrupt_record`` (see :func:`split_corrupt`).
+    """
+    schema = T.StructType(schemas.RAW_TABLES[name].fields + [T.StructField(CORRUPT, T.StringType())])
+    return (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .json(path)
+    )
+
+
+def split_corrupt(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)``: parsed documents without the corrupt column, and the
+    raw text of lines that could not be parsed."""
+    good = docs.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    bad = docs.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    return good, bad
+
+
+def read_image_folder(spark: SparkSession, folder: str, base: str, pattern: str = "*") -> DataFrame:
+    """Downloaded image files under ``folder`` as an asset table ``url, content``:
+    each file's path below ``folder`` is appended to ``base``, the URL the
+    documents refer to. Spark's file listing skips zero-byte files, so an empty
+    image must be landed in the asset table itself to count as available."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    marker = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
+    relative = F.regexp_extract("path", "^.*?" + re.escape(marker) + "(/.*)$", 1)
+    return files.select(F.concat(F.lit(base), relative).alias("url"), "content")
+
+
 #: File names of the stored catalog tables inside a catalog location.
 CATALOG_FILES = {
     "titles": "catalog_titles",

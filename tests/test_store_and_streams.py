@@ -195,3 +195,34 @@ def test_title_doc_stream_out_of_order_matches_batch(spark):
     title_docs.start_title_doc_stream(stream, credits, assets, target).awaitTermination()
     loaded = title_docs.loaded_titles(title_docs.read_outcomes(spark, target), read_catalog(spark, source).titles)
     assert_same(loaded, duck(source), loaders.STREAM_TITLE_DOCS_SQL)
+
+
+def test_json_documents_keep_bad_lines(spark):
+    from marquee.sources.tables import read_json_documents, split_corrupt
+
+    folder = fresh_folder()
+    # made-up documents for the test; the third line is deliberately broken
+    lines = [
+        '{"id": 1, "name": "Ann", "profile_path": "/a.jpg", "fetched_at": "2023-01-01T00:00:00Z"}',
+        '{"id": 2, "name": null, "profile_path": "", "fetched_at": "2023-01-02T00:00:00Z"}',
+        '{"id": 3, "name": "Bob", "profile_path": ',
+    ]
+    with open(os.path.join(folder, "people.json"), "w") as out:
+        out.write("\n".join(lines) + "\n")
+    good, bad = split_corrupt(read_json_documents(spark, folder, "person_docs").cache())
+    assert sorted((r.id, r.name) for r in good.collect()) == [(1, "Ann"), (2, None)]
+    assert [r[0] for r in bad.collect()] == [lines[2]]
+
+
+def test_image_folder_becomes_assets(spark):
+    from marquee.sources.tables import read_image_folder
+
+    folder = fresh_folder()
+    os.makedirs(os.path.join(folder, "w500"))
+    for rel, data in [("a.jpg", b"\xff\xd8one"), ("w500/b.jpg", b"\xff\xd8two"), ("w500/c.jpg", b""), ("notes.txt", b"skip")]:
+        with open(os.path.join(folder, rel), "wb") as out:
+            out.write(data)
+    assets = read_image_folder(spark, folder, "https://img.example/p", "*.jpg")
+    got = sorted((r.url, bytes(r.content)) for r in assets.collect())
+    # zero-byte files never reach a file scan, so they are absent
+    assert got == [("https://img.example/p/a.jpg", b"\xff\xd8one"), ("https://img.example/p/w500/b.jpg", b"\xff\xd8two")]
