@@ -71,6 +71,24 @@ def lead(cat: Catalog, kind: str, ids: Ids = None) -> DataFrame:
     )
 
 
+def person_credits(cat: Catalog) -> DataFrame:
+    """``kind, person_id, role, title_id, billing`` for every actor link whose
+    person is stored as an actor, and every title whose lead is stored as its
+    director or creator (billing null). A prolific person is a hot join key;
+    adaptive execution splits that partition."""
+    acting = cast(cat, "movie").select(F.lit("movie").alias("kind"), "person_id", "title_id", "billing").unionByName(
+        cast(cat, "tv").select(F.lit("tv").alias("kind"), "person_id", "title_id", "billing")
+    ).select("kind", "person_id", F.lit("actor").alias("role"), "title_id", "billing")
+    leading = None
+    for kind, role in LEAD_ROLE.items():
+        part = lead(cat, kind).select(
+            F.lit(kind).alias("kind"), "person_id", F.lit(role).alias("role"), "title_id",
+            F.lit(None).cast("int").alias("billing"),
+        )
+        leading = part if leading is None else leading.unionByName(part)
+    return acting.unionByName(leading)
+
+
 def catalog_counts(cat: Catalog) -> DataFrame:
     """Stored rows per table and kind (0 included), plus the number of latest movies."""
     parts = []

@@ -55,6 +55,12 @@ MOVIE_COMMENTS_SQL = _thread_sql("movie")
 SERIES_COMMENTS_SQL = _thread_sql("tv")
 
 
+COMMENT_ACTIVITY_SQL = f"""
+SELECT kind, title_id, posted_on, count(*) AS comments
+FROM ({APPEND_COMMENTS_SQL}) l GROUP BY ALL
+"""
+
+
 def _batch_sql(where: str) -> str:
     return f"""
 SELECT p.*,
@@ -154,6 +160,15 @@ def incremental_comment_append(spark: SparkSession, location: str, target: str |
     )
 
 
+def comment_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Comments per title and posting day in the log of all posts, for
+    "most discussed" lists. A title holding a large share of all posts is
+    counted with partial aggregates, never gathered in one task."""
+    return comment_log(spark, location).groupBy("kind", "title_id", "posted_on").agg(
+        F.count(F.lit(1)).alias("comments")
+    )
+
+
 def movie_comments(spark: SparkSession, location: str, ids=None) -> DataFrame:
     """Comments under each movie, from the log of all posts."""
     return M.comment_thread(comment_log(spark, location), "movie", ids)

@@ -72,6 +72,24 @@ SELECT 'latest_movies', 'movie', count(*) FROM catalog_titles WHERE kind = 'movi
 """
 
 
+PERSON_CREDITS_SQL = """
+SELECT c.kind, c.person_id, 'actor' AS role, c.title_id, c.billing
+FROM catalog_title_cast c
+JOIN catalog_people p ON p.kind = c.kind AND p.role = 'actor' AND p.person_id = c.person_id
+UNION ALL
+SELECT t.kind, t.lead_id, p.role, t.title_id, NULL::INTEGER
+FROM catalog_titles t
+JOIN catalog_people p ON p.kind = t.kind AND p.person_id = t.lead_id
+ AND p.role = CASE WHEN t.kind = 'movie' THEN 'director' ELSE 'creator' END
+"""
+
+
+def person_credits(spark: SparkSession, location: str) -> DataFrame:
+    """Every stored title a stored person is credited on: as a linked actor
+    (with billing) or as the title's director or lead creator."""
+    return D.person_credits(read_catalog(spark, location))
+
+
 def movie_details(spark: SparkSession, location: str, ids: Ids = None) -> DataFrame:
     """Detail record of each movie (all movies by default)."""
     return D.details(read_catalog(spark, location), "movie", ids)
