@@ -47,17 +47,31 @@ def batch_title_search(titles: DataFrame, terms: DataFrame, k: int = 5) -> DataF
 
     Terms hold no wildcard, so a match is plain substring containment, which no
     equi-join expresses directly. Each movie title is cut into its distinct
-    substrings of every length that some term has, and those are equi-joined to
+    substrings of every length that some term has (the set of lengths is a
+    scalar subquery, at most the longest title), and those are equi-joined to
     the terms: work per title is bounded by its length times the number of
     distinct term lengths, only true matches are produced, and each term's
     matches are cut to ``k`` by a partial limit before the shuffle.
     """
-    movies = titles.filter(F.col("kind") == "movie").select("title_id", F.lower("title").alias("lt"))
-    lengths = terms.select(F.length("term").alias("n")).distinct()
-    starts = F.sequence(F.lit(1), F.length("lt") - F.col("n") + 1)
-    pieces = movies.join(F.broadcast(lengths), F.length("lt") >= F.col("n")).select(
+    lengths = terms.select(F.array_sort(F.collect_set(F.length("term")))).scalar()
+    movies = titles.filter(F.col("kind") == "movie").select(
+        "title_id", F.lower("title").alias("lt"), lengths.alias("lengths")
+    )
+    sizes = F.filter("lengths", lambda n: n <= F.length("lt"))
+    pieces = movies.select(
         "title_id",
-        F.explode(F.array_distinct(F.transform(starts, lambda i: F.substring(F.col("lt"), i, F.col("n"))))).alias("term"),
+        F.explode(
+            F.array_distinct(
+                F.flatten(
+                    F.transform(
+                        sizes,
+                        lambda n: F.transform(
+                            F.sequence(F.lit(1), F.length("lt") - n + 1), lambda i: F.substring(F.col("lt"), i, n)
+                        ),
+                    )
+                )
+            )
+        ).alias("term"),
     )
     matches = pieces.join(terms, "term").distinct()
     ranked = cards.first_k(matches, k, partition=("term",))
