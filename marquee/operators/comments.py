@@ -89,6 +89,14 @@ def last_ids(log: DataFrame) -> DataFrame:
     return log.groupBy("kind").agg(F.max("comment_id").alias("last_id"))
 
 
+def accepted_posts(posts: DataFrame, titles: DataFrame) -> DataFrame:
+    """Posts the append accepts (first received copy of each submission),
+    before numbering; enough for counting comments per title or day."""
+    return check_posts(first_received(posts), titles).filter(F.col("reason").isNull()).withColumn(
+        "posted_on", C.utc_date("submitted_at")
+    )
+
+
 def append_comments(posts: DataFrame, titles: DataFrame, log: DataFrame | None = None) -> AppendResult:
     """Turn posts into numbered comments.
 

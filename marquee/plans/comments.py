@@ -164,9 +164,9 @@ def comment_activity(spark: SparkSession, location: str) -> DataFrame:
     """Comments per title and posting day in the log of all posts, for
     "most discussed" lists. A title holding a large share of all posts is
     counted with partial aggregates, never gathered in one task."""
-    return comment_log(spark, location).groupBy("kind", "title_id", "posted_on").agg(
-        F.count(F.lit(1)).alias("comments")
-    )
+    cat = read_catalog(spark, location)
+    accepted = M.accepted_posts(read_raw(spark, location, "comment_posts"), cat.titles)
+    return accepted.groupBy("kind", "title_id", "posted_on").agg(F.count(F.lit(1)).alias("comments"))
 
 
 def movie_comments(spark: SparkSession, location: str, ids=None) -> DataFrame:

@@ -111,6 +111,20 @@ def write_load(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struct
     return read_parquet_or_empty(spark, f"{path}/load={load}", schema)
 
 
+def create_catalog(spark: SparkSession, location: str, names: tuple[str, ...] = tuple(STORE_TABLES)) -> DataFrame:
+    """Create the empty tables of a catalog at ``location`` (tables that
+    already hold rows are left alone), so readers and loaders can start from
+    it. Returns the row counts held there."""
+    store = CatalogStore(spark, location)
+    for name in names:
+        _file, schema, key = STORE_TABLES[name]
+        try:
+            spark.read.parquet(store.path(name))
+        except AnalysisException:
+            write_load(spark, spark.createDataFrame([], schema), store.path(name), schema, key, "append")
+    return row_counts({name: store.added(name) for name in names})
+
+
 def row_counts(store_tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, kind, row_count`` for kinds 'movie' and 'tv' (0 included)."""
     parts = []

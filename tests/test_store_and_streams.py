@@ -226,3 +226,16 @@ def test_image_folder_becomes_assets(spark):
     got = sorted((r.url, bytes(r.content)) for r in assets.collect())
     # zero-byte files never reach a file scan, so they are absent
     assert got == [("https://img.example/p/a.jpg", b"\xff\xd8one"), ("https://img.example/p/w500/b.jpg", b"\xff\xd8two")]
+
+
+def test_create_catalog_then_load(spark):
+    from marquee.sources.catalog_store import create_catalog
+
+    target = fresh_folder()
+    counts = create_catalog(spark, target).collect()
+    assert counts and all(r.row_count == 0 for r in counts)
+    assert read_catalog(spark, target).titles.count() == 0
+    again = create_catalog(spark, target).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, counts))
+    added = loaders.load_genre_vocabulary(spark, data_dir("sf0.01"), target).count()
+    assert added > 0 and CatalogStore(spark, target).added("genres").count() == added
