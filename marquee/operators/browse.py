@@ -14,8 +14,6 @@ from marquee.operators.numbering import sequence_numbers
 from marquee.schemas import TITLE_KEY
 from marquee.sources.tables import Catalog
 
-#: Ids per numbering block when paging by title id.
-ID_BLOCK = 1 << 16
 #: Deepest row a page may end on before paging switches from a ranked limit to
 #: numbering the whole result.
 SHALLOW_PAGE_ROWS = 10_000
@@ -118,10 +116,10 @@ def page_numbers(df: DataFrame, size: int = 12) -> DataFrame:
     """Number a result by ``title_id`` and cut it into pages of ``size``: adds
     ``position`` (1-based), ``page``, ``slot`` (1..size) and ``total_pages``.
 
-    Positions come from per-block counts and prefix sums, so no task sorts the
+    Positions come from per-range counts and prefix sums, so no task sorts the
     whole result; the total is a scalar subquery, not a driver round trip.
     """
-    numbered = sequence_numbers(df, group=[], order=["title_id"], bucket=F.floor(F.col("title_id") / ID_BLOCK))
+    numbered = sequence_numbers(df, group=[], order=["title_id"])
     total = df.select(F.count(F.lit(1))).scalar()
     return numbered.select(
         *df.columns,

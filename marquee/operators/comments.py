@@ -62,16 +62,11 @@ def number_comments(accepted: DataFrame, start_ids: DataFrame | None = None) ->
     """Give accepted posts ``comment_id`` 1, 2, 3... per kind in order of
     ``(submitted_at, submission_id)``, after ``start_ids`` (``kind, last_id``).
 
-    Numbering runs per minute of submission with prefix sums across minutes,
-    so a kind's posts are never sorted in one task.
+    Posts are range-partitioned on that order and numbered per partition with
+    prefix sums across partitions, so a kind's posts (or a burst of posts in
+    one minute) are never sorted in one task.
     """
-    numbered = sequence_numbers(
-        accepted,
-        group=["kind"],
-        order=["submitted_at", "submission_id"],
-        bucket=F.date_trunc("minute", "submitted_at"),
-        name="seq",
-    )
+    numbered = sequence_numbers(accepted, group=["kind"], order=["submitted_at", "submission_id"], name="seq")
     if start_ids is None:
         numbered = numbered.withColumn("comment_id", F.col("seq"))
     else:

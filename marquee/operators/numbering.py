@@ -1,10 +1,15 @@
 """Gap-free sequence numbers without sorting a whole group in one task.
 
 A plain ``row_number()`` over a window partitioned by a few values (such as
-``kind``) sends every row of a value to a single task. Here rows are first cut
-into buckets that follow the order (an hour of submissions, a block of page
-numbers, a range of ids); each bucket is numbered on its own, and a small table
-of per-bucket totals turns the local numbers into global ones by prefix sums.
+``kind``) sends every row of a value to a single task. Here rows are first
+range-partitioned on the full ordering key (Spark samples the key to draw
+balanced boundaries, so a burst of rows at one time or in one group is split
+like any other range); each partition is numbered on its own, and a small
+table of per-partition totals turns the local numbers into global ones by
+prefix sums.
+
+The ordering key should be unique (end it with an id): then the partition
+boundaries, and so the numbers, are the same on every run and every retry.
 """
 
 from __future__ import annotations
@@ -13,33 +18,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def running_offsets(
     df: DataFrame,
     group: list[str],
-    order: list,
-    bucket: Column,
+    order: list[str],
     weight: Column | None = None,
     name: str = "offset",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the total ``weight`` (1 per row by default) of the rows
-    before this one in its group, in ``order``.
-
-    ``bucket`` must never decrease along ``order`` within a group; rows of one
-    bucket are numbered together, so a bucket should hold a bounded number of
-    rows.
-    """
+    before this one in its group, in ``order``."""
     weight = F.lit(1) if weight is None else weight
-    b = df.withColumn("_bucket", bucket).withColumn("_w", weight.cast("long"))
-    totals = b.groupBy(*group, "_bucket").agg(F.sum("_w").alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = b.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-    out = local.join(totals, [*group, "_bucket"])
-    return out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long")).drop("_bucket", "_w", "_base", "_local")
-
-
-def sequence_numbers(df: DataFrame, group: list[str], order: list, bucket: Column, name: str = "seq") -> DataFrame:
+    ranged = (
+        df.withColumn("_w", weight.cast("long"))
+        .repartitionByRange(_partitions(df, partitions), *group, *order)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+    totals = ranged.groupBy(*group, "_part").agg(F.sum("_w").alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    out = local.join(bases, [*group, "_part"])
+    return out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long")).drop(
+        "_w", "_part", "_base", "_local"
+    )
+
+
+def sequence_numbers(df: DataFrame, group: list[str], order: list[str], name: str = "seq",
+                     partitions: int | None = None) -> DataFrame:
     """Number rows 1..N within each group in ``order`` (see :func:`running_offsets`)."""
-    out = running_offsets(df, group, order, bucket, name="_offset")
+    out = running_offsets(df, group, order, name="_offset", partitions=partitions)
     return out.withColumn(name, F.col("_offset") + 1).drop("_offset")

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from marquee.operators.numbering import running_offsets
 
-#: Listing pages per numbering block when concatenating listing pages.
-PAGE_BLOCK = 1024
-
-
 def earliest_versions(docs: DataFrame, key: list[str], order: str = "fetched_at") -> DataFrame:
     """One row per ``key``: the version with the smallest ``order``, plus
     ``versions`` (rows landed for that key, copies included).
@@ -81,7 +77,7 @@ def read_listing(listing_pages: DataFrame, n: int | None = None, kinds: tuple[st
     entries when ``None``).
 
     Each page's starting position is a prefix sum of page sizes, computed per
-    block of pages and then across blocks, so no task orders a whole listing.
+    range of pages and then across ranges, so no task orders a whole listing.
     """
     pages = listing_pages if kinds is None else listing_pages.filter(F.col("kind").isin(list(kinds)))
     pages = earliest_versions(pages.select("kind", "page", "results", "fetched_at"), ["kind", "page"])
@@ -89,7 +85,6 @@ def read_listing(listing_pages: DataFrame, n: int | None = None, kinds: tuple[st
         pages,
         group=["kind"],
         order=["page"],
-        bucket=F.floor(F.col("page") / PAGE_BLOCK),
         weight=F.coalesce(F.size("results"), F.lit(0)),
         name="start",
     )

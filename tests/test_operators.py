@@ -103,21 +103,31 @@ def test_genre_subsets(spark):
     assert got[1] == [("x",)]
 
 
-def test_sequence_numbers_match_row_number_with_a_hot_bucket(spark):
+def test_sequence_numbers_match_row_number_with_a_hot_instant(spark):
     rnd = random.Random(3)
-    rows = [(rnd.choice(["movie", "tv"]), rnd.randrange(3) if rnd.random() < 0.5 else rnd.randrange(1000), i)
-            for i in range(3000)]
-    df = spark.createDataFrame(rows, "kind string, t long, id long")
-    got = sequence_numbers(df, ["kind"], ["t", "id"], bucket=F.floor(F.col("t") / 100))
+    # half the rows share one instant, like a burst of posts
+    rows = [(rnd.choice(["movie", "tv"]), 7 if rnd.random() < 0.5 else rnd.randrange(1000), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "kind string, t long, id long").repartition(5)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("kind").orderBy("t", "id")))
-    assert sorted(map(tuple, got.select("kind", "id", "seq").collect())) == sorted(
-        map(tuple, want.select("kind", "id", "seq").collect())
-    )
+    for parts in (1, 4, 16):
+        got = sequence_numbers(df, ["kind"], ["t", "id"], partitions=parts)
+        assert sorted(map(tuple, got.select("kind", "id", "seq").collect())) == sorted(
+            map(tuple, want.select("kind", "id", "seq").collect())
+        )
+
+
+def test_sequence_numbers_spread_a_hot_instant(spark):
+    rows = [("movie", 7, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "kind string, t long, id long")
+    got = sequence_numbers(df, ["kind"], ["t", "id"], partitions=8)
+    sizes = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert sorted(r.id for r in got.orderBy("seq").select("id").collect()) == list(range(4000))
+    assert max(r["count"] for r in sizes) < 4000
 
 
 def test_running_offsets_with_weights(spark):
     df = spark.createDataFrame([("a", p, w) for p, w in [(1, 3), (2, 0), (5, 2), (3000, 4)]], "g string, p int, w int")
-    got = running_offsets(df, ["g"], ["p"], bucket=F.floor(F.col("p") / 1024), weight=F.col("w"))
+    got = running_offsets(df, ["g"], ["p"], weight=F.col("w"), partitions=3)
     assert sorted((r.p, r.offset) for r in got.collect()) == [(1, 0), (2, 3), (5, 3), (3000, 5)]
 
 
