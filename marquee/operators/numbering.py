@@ -1,25 +1,95 @@
 """Gap-free sequence numbers without sorting a whole group in one task.
 
 A plain ``row_number()`` over a window partitioned by a few values (such as
-``kind``) sends every row of a value to a single task. Here rows are first
-range-partitioned on the full ordering key (Spark samples the key to draw
-balanced boundaries, so a burst of rows at one time or in one group is split
-like any other range); each partition is numbered on its own, and a small
-table of per-partition totals turns the local numbers into global ones by
-prefix sums.
-
-The ordering key should be unique (end it with an id): then the partition
-boundaries, and so the numbers, are the same on every run and every retry.
+``kind``) sends every row of a value to a single task. Here rows are cut into
+buckets of the full ordering key, numbered bucket by bucket, and a small table
+of per-bucket totals turns the local numbers into global ones by prefix sums.
+
+Bucket boundaries are splitters drawn from a hash-chosen sample of the key (a
+bounded sample, sorted on the driver, as Spark's own range partitioner does),
+so buckets hold similar numbers of rows whatever the key distribution: a burst
+of rows at one instant, or one group holding a third of all rows, is split by
+the later key columns like any other range. Each row's bucket is a pure
+function of its key values, so every branch of a plan and every retried task
+computes the same buckets.
+
+The ordering key should be unique (end it with an id).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Sampled keys drawn per bucket when choosing splitters.
+SAMPLES_PER_BUCKET = 64
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    return buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splitters(df: DataFrame, keys: list[str], buckets: int) -> list[tuple]:
+    """Up to ``buckets - 1`` key tuples splitting ``df`` into ranges of similar size."""
+    if buckets <= 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    rate = min(1.0, buckets * SAMPLES_PER_BUCKET / total)
+    chosen = F.xxhash64(*keys).bitwiseAND(F.lit(0x7FFFFFFF)) < F.lit(int(rate * 0x7FFFFFFF))
+    sample = sorted(
+        (tuple(r) for r in df.filter(chosen).select(*keys).collect()),
+        key=lambda t: tuple((v is not None, v) for v in t),
+    )
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    picked = [sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)]
+    return sorted(set(picked), key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def _less_than(keys: list[str], bound: tuple) -> Column:
+    """Lexicographic ``(keys) < bound``, nulls first."""
+    terms = []
+    for i, (name, value) in enumerate(zip(keys, bound)):
+        equal_before = [
+            F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(keys[:i], bound[:i])
+        ]
+        c = F.col(name)
+        below = F.lit(False) if value is None else (c.isNull() | (c < F.lit(value)))
+        terms.append(reduce(lambda a, b: a & b, equal_before, F.lit(True)) & below)
+    return reduce(lambda a, b: a | b, terms)
+
+
+def bucket_of(keys: list[str], bounds: list[tuple]) -> Column:
+    """Index of the range holding each row's key: a balanced comparison tree,
+    about log2(len(bounds)) comparisons per row."""
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def tree(lo: int, hi: int) -> Column:
+        # rows here lie at or above bounds[lo-1] and below bounds[hi]
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(_less_than(keys, bounds[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
+
+    return tree(0, len(bounds))
+
+
+def _plain_keys(df: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
+    """Copies of the key columns as plain values (timestamps as microseconds,
+    dates as day numbers), so splitters survive the trip through the driver
+    unchanged whatever the time zones involved."""
+    types = dict(df.dtypes)
+    names = []
+    for i, c in enumerate(columns):
+        kind = types[c]
+        value = F.unix_micros(c) if kind.startswith("timestamp") else F.unix_date(c) if kind == "date" else F.col(c)
+        df = df.withColumn(f"_k{i}", value)
+        names.append(f"_k{i}")
+    return df, names
 
 
 def running_offsets(
@@ -28,29 +98,27 @@ def running_offsets(
     order: list[str],
     weight: Column | None = None,
     name: str = "offset",
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the total ``weight`` (1 per row by default) of the rows
     before this one in its group, in ``order``."""
+    keyed, keys = _plain_keys(df, [*group, *order])
+    bounds = splitters(keyed, keys, _bucket_count(df, buckets))
     weight = F.lit(1) if weight is None else weight
-    ranged = (
-        df.withColumn("_w", weight.cast("long"))
-        .repartitionByRange(_partitions(df, partitions), *group, *order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-    totals = ranged.groupBy(*group, "_part").agg(F.sum("_w").alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(*group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    out = local.join(bases, [*group, "_part"])
+    b = keyed.withColumn("_w", weight.cast("long")).withColumn("_bucket", bucket_of(keys, bounds)).drop(*keys)
+    totals = b.groupBy(*group, "_bucket").agg(F.sum("_w").alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+    out = local.join(bases, [*group, "_bucket"])
     return out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long")).drop(
-        "_w", "_part", "_base", "_local"
+        "_w", "_bucket", "_base", "_local"
     )
 
 
 def sequence_numbers(df: DataFrame, group: list[str], order: list[str], name: str = "seq",
-                     partitions: int | None = None) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Number rows 1..N within each group in ``order`` (see :func:`running_offsets`)."""
-    out = running_offsets(df, group, order, name="_offset", partitions=partitions)
+    out = running_offsets(df, group, order, name="_offset", buckets=buckets)
     return out.withColumn(name, F.col("_offset") + 1).drop("_offset")

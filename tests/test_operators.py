@@ -110,24 +110,40 @@ def test_sequence_numbers_match_row_number_with_a_hot_instant(spark):
     df = spark.createDataFrame(rows, "kind string, t long, id long").repartition(5)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("kind").orderBy("t", "id")))
     for parts in (1, 4, 16):
-        got = sequence_numbers(df, ["kind"], ["t", "id"], partitions=parts)
+        got = sequence_numbers(df, ["kind"], ["t", "id"], buckets=parts)
         assert sorted(map(tuple, got.select("kind", "id", "seq").collect())) == sorted(
             map(tuple, want.select("kind", "id", "seq").collect())
         )
 
 
-def test_sequence_numbers_spread_a_hot_instant(spark):
-    rows = [("movie", 7, i) for i in range(4000)]
+def test_splitters_spread_a_hot_instant(spark):
+    from marquee.operators.numbering import bucket_of, splitters
+
+    rows = [("movie", 7, i) for i in range(4000)] + [("tv", 9, i) for i in range(100)]
     df = spark.createDataFrame(rows, "kind string, t long, id long")
-    got = sequence_numbers(df, ["kind"], ["t", "id"], partitions=8)
-    sizes = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert sorted(r.id for r in got.orderBy("seq").select("id").collect()) == list(range(4000))
-    assert max(r["count"] for r in sizes) < 4000
+    keys = ["kind", "t", "id"]
+    bounds = splitters(df, keys, 8)
+    sizes = [r["count"] for r in df.groupBy(bucket_of(keys, bounds).alias("b")).count().collect()]
+    assert len(bounds) >= 6 and max(sizes) < 1500
+    got = sequence_numbers(df, ["kind"], ["t", "id"], buckets=8)
+    assert [r.id for r in got.filter("kind = 'movie'").orderBy("seq").collect()] == list(range(4000))
+
+
+def test_sequence_numbers_over_shuffled_input_are_stable(spark):
+    t0 = dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc)
+    rows = [(["movie", "tv"][i % 2], t0 + dt.timedelta(seconds=i % 50), i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "kind string, ts timestamp, id long").repartition(7, "id").groupBy(
+        "kind", "ts", "id").agg(F.count(F.lit(1)).alias("n"))
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("kind").orderBy("ts", "id")))
+    got = sequence_numbers(df, ["kind"], ["ts", "id"], buckets=16)
+    assert sorted(map(tuple, got.select("kind", "id", "seq").collect())) == sorted(
+        map(tuple, want.select("kind", "id", "seq").collect())
+    )
 
 
 def test_running_offsets_with_weights(spark):
     df = spark.createDataFrame([("a", p, w) for p, w in [(1, 3), (2, 0), (5, 2), (3000, 4)]], "g string, p int, w int")
-    got = running_offsets(df, ["g"], ["p"], weight=F.col("w"), partitions=3)
+    got = running_offsets(df, ["g"], ["p"], weight=F.col("w"), buckets=3)
     assert sorted((r.p, r.offset) for r in got.collect()) == [(1, 0), (2, 3), (5, 3), (3000, 5)]
 
 
