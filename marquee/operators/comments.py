@@ -58,7 +58,8 @@ def check_posts(posts: DataFrame, titles: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason)
 
 
-def number_comments(accepted: DataFrame, start_ids: DataFrame | None = None) -> DataFrame:
+def number_comments(accepted: DataFrame, start_ids: DataFrame | None = None,
+                    sample_from: DataFrame | None = None) -> DataFrame:
     """Give accepted posts ``comment_id`` 1, 2, 3... per kind in order of
     ``(submitted_at, submission_id)``, after ``start_ids`` (``kind, last_id``).
 
@@ -66,7 +67,9 @@ def number_comments(accepted: DataFrame, start_ids: DataFrame | None = None) ->
     prefix sums across partitions, so a kind's posts (or a burst of posts in
     one minute) are never sorted in one task.
     """
-    numbered = sequence_numbers(accepted, group=["kind"], order=["submitted_at", "submission_id"], name="seq")
+    numbered = sequence_numbers(
+        accepted, group=["kind"], order=["submitted_at", "submission_id"], name="seq", sample_from=sample_from
+    )
     if start_ids is None:
         numbered = numbered.withColumn("comment_id", F.col("seq"))
     else:
@@ -99,6 +102,7 @@ def append_comments(posts: DataFrame, titles: DataFrame, log: DataFrame | None =
     twice is a no-op; new comment ids continue after the log's largest id per
     kind. Rejected posts come back with their flags and reason.
     """
+    raw = posts
     posts = first_received(posts)
     if log is not None:
         posts = posts.join(log.select("submission_id"), "submission_id", "left_anti")
@@ -108,7 +112,7 @@ def append_comments(posts: DataFrame, titles: DataFrame, log: DataFrame | None =
         "submission_id", "kind", "title_id", "unknown_title", "name_too_long", "body_too_long", "reason"
     )
     start = last_ids(log) if log is not None else None
-    return AppendResult(number_comments(accepted, start), rejected)
+    return AppendResult(number_comments(accepted, start, sample_from=raw), rejected)
 
 
 def comment_thread(log: DataFrame, kind: str, ids: Ids = None) -> DataFrame:

@@ -123,7 +123,8 @@ def test_splitters_spread_a_hot_instant(spark):
     df = spark.createDataFrame(rows, "kind string, t long, id long")
     keys = ["kind", "t", "id"]
     bounds = splitters(df, keys, 8)
-    sizes = [r["count"] for r in df.groupBy(bucket_of(keys, bounds).alias("b")).count().collect()]
+    types = dict(df.dtypes)
+    sizes = [r["count"] for r in df.groupBy(bucket_of(keys, bounds, [types[k] for k in keys]).alias("b")).count().collect()]
     assert len(bounds) >= 6 and max(sizes) < 1500
     got = sequence_numbers(df, ["kind"], ["t", "id"], buckets=8)
     assert [r.id for r in got.filter("kind = 'movie'").orderBy("seq").collect()] == list(range(4000))
