@@ -248,3 +248,20 @@ def test_first_k_keeps_k_per_partition(spark):
     assert sorted((r.kind, r.rank, r.title_id) for r in got) == [
         ("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("b", 1, 0), ("b", 2, 1), ("b", 3, 2)
     ]
+
+
+def test_comment_numbering_with_many_buckets_matches_row_number(spark):
+    from marquee.operators import comments as M
+    from marquee.sources.tables import read_catalog, read_raw
+    from tests.compare import data_dir
+
+    source = data_dir("sf0.01")
+    posts = read_raw(spark, source, "comment_posts")
+    accepted = M.accepted_posts(posts, read_catalog(spark, source).titles)
+    got = sequence_numbers(accepted, ["kind"], ["submitted_at", "submission_id"], buckets=16, sample_from=posts)
+    want = accepted.withColumn(
+        "seq", F.row_number().over(Window.partitionBy("kind").orderBy("submitted_at", "submission_id"))
+    )
+    assert sorted(map(tuple, got.select("submission_id", "seq").collect())) == sorted(
+        map(tuple, want.select("submission_id", "seq").collect())
+    )
