@@ -139,9 +139,13 @@ def running_offsets(
     keyed, keys = _plain_keys(df, [*group, *order])
     source = keyed if sample_from is None else _plain_keys(sample_from, [*group, *order])[0]
     bounds = splitters(source, keys, buckets)
-    types = dict(keyed.dtypes)
-    bucket = bucket_of(keys, bounds, [types[k] for k in keys]) if bounds else F.lit(0)
     weight = F.lit(1) if weight is None else weight
+    if not bounds:
+        # fewer rows than one bucket holds: a single window is the cheapest plan
+        before_row = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.coalesce(F.sum(weight.cast("long")).over(before_row), F.lit(0)).cast("long"))
+    types = dict(keyed.dtypes)
+    bucket = bucket_of(keys, bounds, [types[k] for k in keys])
     b = keyed.withColumns({"_w": weight.cast("long"), "_bucket": bucket}).drop(*keys)
     totals = b.groupBy(*group, "_bucket").agg(F.sum("_w").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

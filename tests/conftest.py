@@ -17,6 +17,8 @@ def spark():
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.memory": "4g",
+            # print whole pushed-filter lists in plans, for the plan checks
+            "spark.sql.maxMetadataStringLength": "100000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
