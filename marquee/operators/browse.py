@@ -112,14 +112,16 @@ def browse(
     return out.select("title_id", *cards.backdrop_card_columns(), "genre_names")
 
 
-def page_numbers(df: DataFrame, size: int = 12) -> DataFrame:
-    """Number a result by ``title_id`` and cut it into pages of ``size``: adds
-    ``position`` (1-based), ``page``, ``slot`` (1..size) and ``total_pages``.
+def page_numbers(df: DataFrame, size: int = 12, order: tuple[str, ...] = ("title_id",)) -> DataFrame:
+    """Number a result in ``order`` (ties broken by ``title_id``) and cut it
+    into pages of ``size``: adds ``position`` (1-based), ``page``, ``slot``
+    (1..size) and ``total_pages``.
 
     Positions come from per-range counts and prefix sums, so no task sorts the
     whole result; the total is a scalar subquery, not a driver round trip.
     """
-    numbered = sequence_numbers(df, group=[], order=["title_id"])
+    keys = list(order) + ([] if "title_id" in order else ["title_id"])
+    numbered = sequence_numbers(df, group=[], order=keys)
     total = df.select(F.count(F.lit(1))).scalar()
     return numbered.select(
         *df.columns,
@@ -130,22 +132,25 @@ def page_numbers(df: DataFrame, size: int = 12) -> DataFrame:
     )
 
 
-def browse_page(df: DataFrame, page: int = 2, size: int = 12) -> DataFrame:
-    """Rows ``(page-1)*size+1 .. page*size`` of a result ordered by title id,
-    with ``position`` and the page count (0 when the result is empty).
+def browse_page(df: DataFrame, page: int = 2, size: int = 12, order: tuple[str, ...] = ("title_id",)) -> DataFrame:
+    """Rows ``(page-1)*size+1 .. page*size`` of a result in ``order`` (ties
+    broken by ``title_id``), with ``position`` and the page count (0 when the
+    result is empty).
 
     Shallow pages use a ranked limit (each task keeps only its first
     ``page*size`` rows); deep pages number the whole result instead.
     """
     first = (page - 1) * size
+    keys = list(order) + ([] if "title_id" in order else ["title_id"])
+    narrow = df.select(*dict.fromkeys(["title_id", "title", *keys]))
     if page * size <= SHALLOW_PAGE_ROWS:
-        w = Window.partitionBy(F.lit(1)).orderBy("title_id")
-        top = df.select("title_id", "title").withColumn("position", F.row_number().over(w))
+        w = Window.partitionBy(F.lit(1)).orderBy(*keys)
+        top = narrow.withColumn("position", F.row_number().over(w))
         rows = top.filter((F.col("position") > first) & (F.col("position") <= first + size))
         total = df.select(F.count(F.lit(1))).scalar()
         rows = rows.withColumn("total_pages", F.ceil(total / F.lit(size)).cast("long"))
     else:
-        rows = page_numbers(df.select("title_id", "title"), size).filter(F.col("page") == page)
+        rows = page_numbers(narrow, size, tuple(keys)).filter(F.col("page") == page)
     return rows.select(F.col("position").cast("long"), "title_id", "title", "total_pages")
 
 

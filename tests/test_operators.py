@@ -265,3 +265,31 @@ def test_comment_numbering_with_many_buckets_matches_row_number(spark):
     assert sorted(map(tuple, got.select("submission_id", "seq").collect())) == sorted(
         map(tuple, want.select("submission_id", "seq").collect())
     )
+
+
+def test_paging_in_another_order(spark, monkeypatch):
+    rows = [(i, f"T{i}", float(i % 7)) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "title_id long, title string, rating double")
+    want = [r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]))][12:24]
+    got = [r.title_id for r in B.browse_page(df, 2, 12, order=("rating",)).orderBy("position").collect()]
+    monkeypatch.setattr(B, "SHALLOW_PAGE_ROWS", 0)
+    deep = [r.title_id for r in B.browse_page(df, 2, 12, order=("rating",)).orderBy("position").collect()]
+    assert got == want == deep
+
+
+def test_repartitioned_inputs_change_nothing(spark):
+    from marquee.operators import comments as M
+    from marquee.sources.tables import read_catalog, read_raw
+    from tests.compare import data_dir, spark_rows
+
+    source = data_dir("sf0.01")
+    cat = read_catalog(spark, source)
+    shuffled = Catalog(*[cat.table(n).repartition(13) for n in ("titles", "title_genres", "title_cast", "people")])
+    assert spark_rows(similar_titles_all(cat, 2)) == spark_rows(similar_titles_all(shuffled, 2))
+    posts = read_raw(spark, source, "comment_posts")
+    plain = M.append_comments(posts, cat.titles).accepted
+    mixed = M.append_comments(posts.repartition(11, "title_id"), shuffled.titles).accepted
+    assert spark_rows(plain) == spark_rows(mixed)
+    assert spark_rows(shelves.home_page_shelves(cat, dt.date(2024, 1, 31))) == spark_rows(
+        shelves.home_page_shelves(shuffled, dt.date(2024, 1, 31))
+    )
