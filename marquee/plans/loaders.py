@@ -24,7 +24,8 @@ from marquee.operators import quality as Q
 from marquee.session import scratch_location
 from marquee.plans import ingest as SQL
 from marquee.sources import documents as docs
-from marquee.sources.catalog_store import CatalogStore, row_counts
+from marquee import schemas
+from marquee.sources.catalog_store import CatalogStore, new_load_id, row_counts
 from marquee.sources.tables import read_raw
 
 AS_OF = dt.date(2024, 1, 31)
@@ -340,22 +341,61 @@ def load_series_genre_links(spark: SparkSession, location: str, target: str | No
     return load_genre_links(spark, location, "tv", target)
 
 
+def stage_landing(spark: SparkSession, location: str, folder: str, image_base: str = C.IMAGE_BASE) -> str:
+    """Write the current version of every landed table below ``folder`` and
+    return it as a landing location the loaders can read.
+
+    Documents are reduced to their earliest fetch once instead of once per
+    loader, and every image any loader needs (title posters and backdrops,
+    profile pictures) is resolved with a single join against the asset table,
+    the largest input, which is then scanned once per load instead of once per
+    loader. The staged tables are written tables, so later steps never
+    recompute them from the raw landing.
+    """
+    def raw(name):
+        return read_raw(spark, location, name)
+
+    current = {
+        "movie_docs": docs.current_movie_docs(raw("movie_docs")),
+        "series_docs": docs.current_series_docs(raw("series_docs")),
+        "person_docs": docs.current_person_docs(raw("person_docs")),
+        "listing_pages": docs.earliest_versions(raw("listing_pages"), ["kind", "page"]),
+        "credit_docs": docs.distinct_credits(raw("credit_docs")),
+        "genre_lists": raw("genre_lists"),
+    }
+    for name, df in current.items():
+        df.select(*schemas.RAW_TABLES[name].fieldNames()).write.parquet(f"{folder}/{name}.parquet")
+    staged = {name: read_raw(spark, folder, name) for name in current}
+    paths = [
+        staged["movie_docs"].select(F.explode(F.array("poster_path", "backdrop_path")).alias("path")),
+        staged["series_docs"].select(F.explode(F.array("poster_path", "backdrop_path")).alias("path")),
+        staged["person_docs"].select(F.col("profile_path").alias("path")),
+    ]
+    wanted = paths[0].unionByName(paths[1]).unionByName(paths[2]).select(C.image_url("path", image_base).alias("url"))
+    wanted = wanted.filter(F.col("url").isNotNull()).distinct()
+    raw("image_assets").join(wanted, "url", "left_semi").write.parquet(f"{folder}/image_assets.parquet")
+    return folder
+
+
 def load_full_catalog(spark: SparkSession, location: str, target: str | None = None, as_of: dt.date = AS_OF,
                       n: int | None = None) -> DataFrame:
     """Load every catalog table from the landed documents in key order:
     genres, directors and creators, actors, titles, genre links, cast links.
-    Every step appends only new keys and rejects orphans, so the whole load is
-    safe to rerun after a stop. Returns ``table_name, kind, row_count``: rows
-    added by this store (base rows excluded)."""
+    The landing is staged first (:func:`stage_landing`, in a new folder below
+    the target for each run). Every step appends only new keys and rejects
+    orphans, so the whole load is safe to rerun after a stop. Returns
+    ``table_name, kind, row_count``: rows added by this store (base rows
+    excluded)."""
     store = open_store(spark, location, target)
-    load_genre_vocabulary(spark, location, store=store)
+    landing = stage_landing(spark, location, f"{store.location}/_staged/{new_load_id()}")
+    load_genre_vocabulary(spark, landing, store=store)
     for kind in ("movie", "tv"):
-        load_leads(spark, location, kind, n=n, store=store)
-        load_actors(spark, location, kind, n=n, store=store)
+        load_leads(spark, landing, kind, n=n, store=store)
+        load_actors(spark, landing, kind, n=n, store=store)
     for kind in ("movie", "tv"):
-        load_titles(spark, location, kind, as_of=as_of, n=n, store=store)
+        load_titles(spark, landing, kind, as_of=as_of, n=n, store=store)
     for kind in ("movie", "tv"):
-        load_genre_links(spark, location, kind, n=n, store=store)
-        load_cast_links(spark, location, kind, store=store)
+        load_genre_links(spark, landing, kind, n=n, store=store)
+        load_cast_links(spark, landing, kind, store=store)
     names = ["titles", "title_genres", "title_cast", "people", "genres"]
     return row_counts({name: store.added(name) for name in names})

@@ -133,6 +133,10 @@ def test_full_load_rerun_adds_nothing_and_leaves_no_orphans(spark):
     assert store.added("title_genres").join(titles, ["kind", "title_id"], "left_anti").count() == 0
     actors = store.read("people").filter("role = 'actor'").select("kind", "person_id")
     assert store.added("title_cast").join(actors, ["kind", "person_id"], "left_anti").count() == 0
+    # the staged landing loads the same titles as the standalone loaders
+    con = duck(source)
+    want = f"SELECT * FROM ({loaders.LOAD_MOVIE_TITLES_SQL}) UNION ALL SELECT * FROM ({loaders.LOAD_SERIES_TITLES_SQL})"
+    assert_same(store.added("titles"), con, want)
 
 
 def split_table(source_file: str, folder: str, name: str, parts: int, sort_by: str | None = None, reverse=False):
