@@ -243,3 +243,27 @@ def test_create_catalog_then_load(spark):
     assert sorted(map(tuple, again)) == sorted(map(tuple, counts))
     added = loaders.load_genre_vocabulary(spark, data_dir("sf0.01"), target).count()
     assert added > 0 and CatalogStore(spark, target).added("genres").count() == added
+
+
+def test_title_doc_stream_replay_adds_copies_only(spark):
+    source = data_dir("sf0.01")
+    landing, target = fresh_folder(), fresh_folder()
+    split_table(os.path.join(source, "movie_docs.parquet"), landing, "docs", 3, "fetched_at")
+    credits, assets = read_raw(spark, source, "credit_docs"), read_raw(spark, source, "image_assets")
+
+    def run():
+        stream = comment_stream.read_stream(spark, landing, schemas.MOVIE_DOCS, max_files_per_trigger=1)
+        title_docs.start_title_doc_stream(stream, credits, assets, target).awaitTermination()
+
+    run()
+    commits = os.path.join(target, "_checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run()
+    outcomes = title_docs.read_outcomes(spark, target)
+    loaded = title_docs.loaded_titles(outcomes, read_catalog(spark, source).titles)
+    assert_same(loaded, duck(source), loaders.STREAM_TITLE_DOCS_SQL)
+    rejected = title_docs.rejected_docs(outcomes)
+    assert rejected.count() > 0 and rejected.filter("reason is null").count() == 0
