@@ -45,6 +45,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """List the jobs, or run one and write its result as Parquet."""
     parser = argparse.ArgumentParser(prog="python -m marquee")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -25,6 +25,7 @@ RUNTIME_MAX = 1439
 
 
 def col(c: str | Column) -> Column:
+    """A column from its name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -45,6 +46,7 @@ def date_text(d: str | Column) -> Column:
 
 
 def release_year(d: str | Column = "release_date") -> Column:
+    """Calendar year of a release date."""
     return F.year(col(d))
 
 
@@ -112,6 +114,7 @@ def base64_text(b: str | Column) -> Column:
 
 
 def empty_strings() -> Column:
+    """An empty array of strings."""
     return F.array().cast("array<string>")
 
 

@@ -24,6 +24,8 @@ POST_COLUMNS = ["submission_id", "kind", "title_id", "name", "body", "submitted_
 
 @dataclass(frozen=True)
 class AppendResult:
+    """Numbered accepted comments and rejected posts with their flags and reason."""
+
     accepted: DataFrame
     rejected: DataFrame
 

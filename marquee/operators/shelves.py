@@ -25,6 +25,7 @@ LEAD_ROLE = {"movie": "director", "tv": "creator"}
 # --- eligibility rules, as predicates over narrow title columns --------------
 
 def featured_rule() -> Column:
+    """Trending movies (cast is checked separately)."""
     return (F.col("kind") == "movie") & (F.col("category") == "trending")
 
 
@@ -38,6 +39,7 @@ def just_arrived_rule(kind: str, as_of: dt.date, days: int = 7) -> Column:
 
 
 def popular_rule(kind: str, min_rating: float = 8) -> Column:
+    """Trending titles of ``kind`` rated strictly above ``min_rating``."""
     return (F.col("kind") == kind) & (F.col("category") == "trending") & (F.col("rating") > min_rating)
 
 
@@ -47,6 +49,7 @@ def month_rule(month: int = 10) -> Column:
 
 
 def wide_rule(kind: str, category: str) -> Column:
+    """Titles of ``kind`` with the stored ``category`` (genres are checked separately)."""
     return (F.col("kind") == kind) & (F.col("category") == category)
 
 

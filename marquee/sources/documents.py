@@ -29,14 +29,17 @@ def earliest_versions(docs: DataFrame, key: list[str], order: str = "fetched_at"
 
 
 def current_movie_docs(movie_docs: DataFrame) -> DataFrame:
+    """The earliest fetch of each movie document."""
     return earliest_versions(movie_docs, ["id"])
 
 
 def current_series_docs(series_docs: DataFrame) -> DataFrame:
+    """The earliest fetch of each series document."""
     return earliest_versions(series_docs, ["id"])
 
 
 def current_person_docs(person_docs: DataFrame) -> DataFrame:
+    """The earliest fetch of each person document."""
     return earliest_versions(person_docs, ["id"])
 
 

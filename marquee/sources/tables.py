@@ -18,6 +18,7 @@ from marquee import schemas
 
 
 def table_path(location: str, name: str) -> str:
+    """Path of table ``name`` under ``location``."""
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
