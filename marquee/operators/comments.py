@@ -34,10 +34,13 @@ def first_received(posts: DataFrame) -> DataFrame:
     """One row per submission: its first received copy.
 
     ``min_by`` aggregates partially on the map side, so a submission replayed
-    many times never gathers its copies in one task.
+    many times never gathers its copies in one task. Copies received at the
+    same instant are normally identical; when they differ, a hash of their
+    content breaks the tie, so every run keeps the same one.
     """
+    rest = [c for c in POST_COLUMNS if c != "submission_id"]
     first = posts.groupBy("submission_id").agg(
-        F.min_by(F.struct(*[c for c in POST_COLUMNS if c != "submission_id"]), "received_at").alias("p")
+        F.min_by(F.struct(*rest), F.struct("received_at", F.xxhash64(*rest))).alias("p")
     )
     return first.select("submission_id", "p.*")
 
