@@ -98,3 +98,19 @@ def test_browse_without_filters_lists_every_title_with_a_genre(spark):
     assert sorted(r.title_id for r in B.browse(cat, "tv", year=2022).collect()) == []
     stars = {r.title_id: r.stars for r in B.browse(cat, "tv").collect()}
     assert stars == {1: 1, 2: 1, 3: 2}
+
+
+def test_accepted_and_rejected_partition_the_candidates(spark):
+    from marquee.plans import ingest
+    from tests.compare import data_dir
+
+    source = data_dir("sf0.01")
+    checked = ingest.validate_titles(spark, source)
+    candidates = ingest.candidate_titles(spark, source)
+    assert checked.count() == candidates.count() == checked.select("kind", "title_id").distinct().count()
+    report = {r.kind: r for r in ingest.load_report(spark, source).collect()}
+    for kind in ("movie", "tv"):
+        part = checked.filter(F.col("kind") == kind)
+        assert report[kind].candidates == part.count()
+        assert report[kind].accepted == part.filter("accepted").count()
+        assert report[kind].accepted + report[kind].rejected == report[kind].candidates
