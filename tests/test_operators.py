@@ -293,3 +293,17 @@ def test_repartitioned_inputs_change_nothing(spark):
     assert spark_rows(shelves.home_page_shelves(cat, dt.date(2024, 1, 31))) == spark_rows(
         shelves.home_page_shelves(shuffled, dt.date(2024, 1, 31))
     )
+
+
+def test_automatic_buckets_above_one_bucket_of_rows(spark):
+    from marquee.operators.numbering import ROWS_PER_BUCKET, splitters
+
+    n = 3 * ROWS_PER_BUCKET
+    # ids in a scrambled order, so numbering has real work to do
+    df = spark.range(n).select(((F.col("id") * 7919) % n).alias("key"))
+    bounds = splitters(df, ["key"])
+    assert 2 <= len(bounds) <= 4
+    got = sequence_numbers(df, [], ["key"]).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.abs(F.col("seq") - F.col("key") - 1)).alias("off")
+    ).first()
+    assert got.rows == n and got.off == 0
