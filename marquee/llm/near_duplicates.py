@@ -3,8 +3,8 @@
 One hash permutation is cut into bins, whose smallest values are the signature; an empty bin
 takes the value of a random full one. Documents that agree in a band of the signature share a
 bucket. In each bucket all are compared with one member only, so candidate pairs are no more
-than bucket entries; members that this leaves in different groups are then compared with each
-other. Every link is confirmed on the full sets. Texts with equal sets count as one, so a
+than bucket entries; members that this leaves in different groups are then compared with a
+few more. Every link is confirmed on the full sets. Texts with equal sets count as one, so a
 thousand copies cost no more than one.
 """
 
@@ -15,13 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.tables import documents, stored
 
 BINS = 320
+#: Marks for the documents whose full sets are asked for.
+MARKS = 1 << 24
+#: Members of a bucket that those of other groups are compared with in the second round.
+MIDDLES = 3
 _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)]
 _SHIFT = np.uint64(32)
 
@@ -98,11 +102,31 @@ def _signed(docs: DataFrame, size: int, rows: int) -> DataFrame:
     return named.mapInPandas(sign, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
+def _mark(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """An array of ``MARKS`` bits, of which those of ``ids`` are set. It has one size for any
+    number of ids; with very many, it lets more others pass, which a join then leaves out."""
+    mark = ids.select(_mark(F.col("doc_id")).alias("m"))
+    part = F.bitmap_construct_agg(F.col("m") % 32768).alias("bits")
+    bits = np.zeros(MARKS, "uint8")
+    for r in mark.groupBy(F.floor(F.col("m") / 32768).alias("part")).agg(part).toLocalIterator():
+        bits[r.part * 32768 : (r.part + 1) * 32768] = np.unpackbits(np.frombuffer(r.bits, "uint8"), bitorder="little")
+    return bits
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets have at least ``percent`` of their union in common."""
 
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    marked = asked.sparkSession.sparkContext.broadcast(_marks(asked))
+
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = marked.value
         for batch in batches:
+            batch = batch[marks[batch["mark"]].astype(bool)]
             found = [shingles(text, size).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "found": found})
 
@@ -115,8 +139,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(asked, "doc_id", "left_semi")
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.filter("doc_id is not null").select(doc_id.alias("doc_id"), "text", _mark(doc_id).alias("mark"))
     full = stored(texts.mapInPandas(sets, "doc_id long, found binary"), "shingle-sets")
     of = lambda side: full.select(F.col("doc_id").alias(side), F.col("found").alias(f"of_{side}"))
     return pairs.join(of("b"), "b").join(of("a"), "a").filter(similar("of_a", "of_b")).select("a", "b")
@@ -136,7 +160,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     entries = (
         signed.join(sets, F.col("doc_id") == F.col("set_id"), "left_semi")
         .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
-        .distinct()
     )
     entries = stored(entries, "bucket-entries")
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
@@ -144,20 +167,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
 
     # the member that shares most with others stands in the middle of a group more often than not
     known = entries.groupBy("id").agg(F.sum("members").alias("known"))
-    middle = entries.join(known, "id").groupBy("key").agg(F.max(F.struct("known", "id", "n")).alias("m"))
+    entries = stored(entries.join(known, "id").drop("members"), "ranked-buckets")
+    middle = entries.groupBy("key").agg(F.max(F.struct("known", "id", "n")).alias("m"))
     near = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
     star = entries.join(middle, "key").filter((F.col("id") != F.col("m.id")) & near(F.col("n"), F.col("m.n")))
     star = stored(star.select(F.least("id", "m.id").alias("a"), F.greatest("id", "m.id").alias("b")).distinct(), "star-pairs")
     links = stored(_confirmed(star, docs, size, percent), "star-links")
 
-    # what a star leaves apart is compared member by member
+    # what a star leaves apart is compared with more members, of other groups only
     group = components(links)
-    apart = entries.join(group, F.col("id") == F.col("node"), "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+    apart = entries.join(group, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
     open_keys = apart.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
-    apart = stored(apart.join(open_keys, "key", "left_semi"), "open-buckets")
-    other = apart.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "group")))
-    rest = apart.join(other, "key").filter((F.col("id") < F.col("id_2")) & (F.col("group") != F.col("group_2")) & near(F.col("n"), F.col("n_2")))
-    rest = rest.select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
+    apart = stored(apart.join(open_keys, "key", "left_semi").select("key", "id", "n", "group", "known"), "open-buckets")
+    order = Window.partitionBy("key").orderBy(F.desc("known"), F.desc("id"))
+    middles = apart.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= MIDDLES)
+    middles = middles.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "group")))
+    rest = apart.join(middles, "key").filter((F.col("group") != F.col("group_2")) & near(F.col("n"), F.col("n_2")))
+    rest = rest.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     links = links.unionAll(_confirmed(stored(rest, "open-pairs"), docs, size, percent))
 
     group = components(links).select(F.col("node").alias("set_id"), "component")
