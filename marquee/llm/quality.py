@@ -66,12 +66,11 @@ def _axes(matrix: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def fit_neighbours(
-    labelled: DataFrame, rows: int = 4000, max_terms: int = 4096, dimensions: int = 64
+    labelled: DataFrame, max_terms: int = 4096, dimensions: int = 64
 ) -> Neighbours:
-    """Learn from ``doc_id, text, label``: the terms of at most ``rows`` texts, picked by a hash
-    of their id, of which the ``max_terms`` that most of them have count. Rows without a label
-    teach nothing; a null text is an empty one."""
-    picked = labelled.filter("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    """Learn from ``doc_id, text, label``, a sample of bounded size such as that of
+    :func:`labelled_sample`: of its terms, the ``max_terms`` that most texts have count. Rows
+    without a label teach nothing; a null text is an empty one."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -79,7 +78,7 @@ def fit_neighbours(
                 counts = terms_of(text) or {"": 0}
                 yield pd.DataFrame({"row": row, "label": label, "term": list(counts), "count": list(counts.values())})
 
-    rows_of = picked.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("label").cast("int"), "text")
+    rows_of = labelled.filter("label is not null").select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("label").cast("int"), "text")
     terms = stored(rows_of.mapInPandas(count, "row long, label int, term string, count long"), "labelled-terms")
     known = terms.filter("term != ''").groupBy("term").agg(F.count("*").alias("texts"))
     chosen = known.filter("texts >= 3").orderBy(F.desc("texts"), "term").limit(max_terms).collect()
@@ -145,18 +144,18 @@ def quality(text: Column, model: Neighbours, nearest: int = 25, sharpness: float
     return score(text)
 
 
-def labelled_documents(spark: SparkSession, location: str) -> DataFrame:
-    """``doc_id, text, label`` of the documents whose quality is known, but for one in five
-    that is kept to measure by."""
+def labelled_sample(spark: SparkSession, location: str, rows: int = 4000) -> DataFrame:
+    """``doc_id, text, label`` of at most ``rows`` documents whose quality is known, picked by a
+    hash of their id. One in five is never among them, to measure by."""
     labels = spark.read.parquet(table_path(location, "labels"))
     known = labels.filter("quality is not null").select("doc_id", F.col("quality").alias("label"))
-    texts = documents(spark, location).select("doc_id", "text")
-    return texts.join(known.filter(fold(F.col("doc_id"), 5) != 0), "doc_id")
+    picked = known.filter(fold(F.col("doc_id"), 5) != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return documents(spark, location).select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """A quality score for every document, with 0.3 as the border of label 1."""
     docs = documents(spark, location)
-    score = quality(F.col("text"), fit_neighbours(labelled_documents(spark, location)))
+    score = quality(F.col("text"), fit_neighbours(labelled_sample(spark, location)))
     scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
