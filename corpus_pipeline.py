@@ -17,7 +17,7 @@ from marquee.sources.tables import table_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is at least 0.3."""
-    model = quality.fit_neighbours(quality.labelled_documents(spark, sf_dir))
+    model = quality.fit_neighbours(quality.labelled_sample(spark, sf_dir))
     return docs.filter(quality.quality(F.col("text"), model) >= 0.3)
 
 
