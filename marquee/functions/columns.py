@@ -121,3 +121,9 @@ def empty_strings() -> Column:
 def sorted_or_empty(arr: str | Column) -> Column:
     """An array sorted ascending, or [] when missing."""
     return F.coalesce(F.array_sort(col(arr)), empty_strings())
+
+
+def trailer_url(key: str | Column, base: str = "https://www.youtube.com/embed/") -> Column:
+    """Link that plays a trailer; null for a null or empty key."""
+    k = col(key)
+    return F.when(k != "", F.concat(F.lit(base), k))

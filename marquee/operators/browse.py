@@ -14,9 +14,6 @@ from marquee.operators.numbering import sequence_numbers
 from marquee.schemas import TITLE_KEY
 from marquee.sources.tables import Catalog
 
-#: Deepest row a page may end on before paging switches from a ranked limit to
-#: numbering the whole result.
-SHALLOW_PAGE_ROWS = 10_000
 
 
 def search_titles(titles: DataFrame, term: str, k: int = 5) -> DataFrame:
@@ -137,20 +134,12 @@ def browse_page(df: DataFrame, page: int = 2, size: int = 12, order: tuple[str,
     broken by ``title_id``), with ``position`` and the page count (0 when the
     result is empty).
 
-    Shallow pages use a ranked limit (each task keeps only its first
-    ``page*size`` rows); deep pages number the whole result instead.
+    Every page is found in the same way, by numbering the result over key ranges
+    (see :func:`page_numbers`), so no task holds all of it.
     """
-    first = (page - 1) * size
     keys = list(order) + ([] if "title_id" in order else ["title_id"])
     narrow = df.select(*dict.fromkeys(["title_id", "title", *keys]))
-    if page * size <= SHALLOW_PAGE_ROWS:
-        w = Window.partitionBy(F.lit(1)).orderBy(*keys)
-        top = narrow.withColumn("position", F.row_number().over(w))
-        rows = top.filter((F.col("position") > first) & (F.col("position") <= first + size))
-        total = df.select(F.count(F.lit(1))).scalar()
-        rows = rows.withColumn("total_pages", F.ceil(total / F.lit(size)).cast("long"))
-    else:
-        rows = page_numbers(narrow, size, tuple(keys)).filter(F.col("page") == page)
+    rows = page_numbers(narrow, size, tuple(keys)).filter(F.col("page") == page)
     return rows.select(F.col("position").cast("long"), "title_id", "title", "total_pages")
 
 

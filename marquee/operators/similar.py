@@ -59,37 +59,17 @@ def similar_to(cat: Catalog, kind: str, title_id: int | Column, k: int = 2) -> D
     )
 
 
-def genre_subsets(sig: str) -> Column:
-    """Every non-empty subset of the sorted genre array in column ``sig``
-    (2^n - 1 arrays, each bit of a mask choosing one genre)."""
-    return F.expr(
-        f"transform(sequence(1, shiftleft(1, size({sig})) - 1), "
-        f"m -> filter({sig}, (g, i) -> (shiftright(m, i) & 1) = 1))"
-    )
-
-
 def similar_titles_all(cat: Catalog, k: int = 2) -> DataFrame:
     """Top ``k`` same-kind recommendations for every stored title with a genre:
     ``kind, title_id, rank, similar_id, shared_genres``.
 
     A plain self-join on genre is quadratic in the titles of a popular genre.
-    The score depends only on the two genre sets, which allows an exact plan
-    whose work grows with distinct genre sets (signatures), not title pairs:
-
-    1. each title's signature is its sorted genre set;
-    2. per signature keep its best k+1 titles (newest, then smallest id);
-    3. per non-empty genre subset H keep the best k+1 titles whose signature
-       contains H, drawn from step 2;
-    4. a title's candidates are the step-3 lists of every subset of its own
-       signature; score them exactly, keep k+1 per signature, drop the title
-       itself and keep k.
-
-    Step 4 finds the true top k: a true top-k candidate C with overlap I is in
-    the step-3 list of I unless k+1 titles containing I (each scoring at least
-    |I|) rank ahead of it, and at most one of those is the title itself. All
-    per-group limits run partially before their shuffles, so a hot signature or
-    genre never lands whole in one task. Work is the sum over signatures of
-    2^|signature| times (k+1), bounded by the genre vocabulary per title.
+    The score depends only on the two genre sets, so distinct sets are paired
+    through the genres they share, whatever their size, and each set offers only
+    its best k+1 titles (newest, then smallest id). Every set keeps the k+1 best
+    offers; a title drops itself from those of its set and keeps k. All limits run
+    partially before their shuffles, and shared genres are counted before titles
+    are joined, so work grows with pairs of distinct sets, not of titles.
     """
     n = k + 1
     links = _stored_links(cat)
@@ -98,18 +78,12 @@ def similar_titles_all(cat: Catalog, k: int = 2) -> DataFrame:
     by_date = (F.desc_nulls_last("release_date"), F.asc("title_id"))
 
     sig_best = cards.first_k(dated, n, partition=("kind", "sig"), order=by_date).drop("rank")
-    subsets = dated.select("kind", "sig").distinct().select("kind", "sig", F.explode(genre_subsets("sig")).alias("subset"))
-    subset_best = cards.first_k(
-        subsets.join(sig_best, ["kind", "sig"]), n, partition=("kind", "subset"), order=by_date
-    ).select("kind", "subset", F.col("title_id").alias("cand_id"), F.col("sig").alias("cand_sig"),
-             F.col("release_date").alias("cand_date"))
-
-    candidates = (
-        subsets.join(subset_best, ["kind", "subset"])
-        .select("kind", "sig", "cand_id", "cand_sig", "cand_date")
-        .dropDuplicates(["kind", "sig", "cand_id"])
-        .withColumn("shared_genres", F.size(F.array_intersect("sig", "cand_sig")).cast("int"))
+    each = dated.select("kind", "sig").distinct().select("kind", "sig", F.explode("sig").alias("genre"))
+    shared = each.join(each.withColumnRenamed("sig", "cand_sig"), ["kind", "genre"]).groupBy("kind", "sig", "cand_sig")
+    offers = sig_best.select(
+        "kind", F.col("sig").alias("cand_sig"), F.col("title_id").alias("cand_id"), F.col("release_date").alias("cand_date")
     )
+    candidates = shared.agg(F.count("*").cast("int").alias("shared_genres")).join(offers, ["kind", "cand_sig"])
     per_sig = cards.first_k(
         candidates,
         n,

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions import columns as C
 from marquee.operators import comments as M
 from marquee.session import scratch_location
 from marquee.sources.catalog_store import CatalogStore
-from marquee.sources.tables import read_catalog, read_raw
+from marquee.sources.tables import read_catalog, read_raw, table_path
 
 #: Arrival time that splits the two batches of the incremental append.
 SECOND_BATCH_FROM = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -169,6 +170,36 @@ def comment_activity(spark: SparkSession, location: str) -> DataFrame:
     return accepted.groupBy("kind", "title_id", "posted_on").agg(F.count(F.lit(1)).alias("comments"))
 
 
+COMMENT_ACTIVITY_RANKED_SQL = f"""
+WITH a AS ({COMMENT_ACTIVITY_SQL})
+SELECT a.posted_on, a.kind, a.title_id, t.title, a.comments,
+       CAST(row_number() OVER (PARTITION BY a.posted_on, a.kind ORDER BY a.comments DESC, a.title_id) AS INTEGER) AS rank
+FROM a JOIN catalog_titles t USING (kind, title_id)
+"""
+
+
+def comment_activity_ranked(spark: SparkSession, location: str) -> DataFrame:
+    """Every title discussed on a day with its rank among those of its kind."""
+    titles = read_catalog(spark, location).titles.select("kind", "title_id", "title")
+    day = Window.partitionBy("posted_on", "kind").orderBy(F.desc("comments"), "title_id")
+    ranked = comment_activity(spark, location).withColumn("rank", F.row_number().over(day))
+    return ranked.join(titles, ["kind", "title_id"]).select("posted_on", "kind", "title_id", "title", "comments", "rank")
+
+
+STORED_COMMENTS_SQL = """
+SELECT kind, title_id, comment_id, name, strftime(posted_on, '%-m/%-d/%Y') AS posted_text, body FROM catalog_comments
+"""
+
+
+def stored_comments(spark: SparkSession, location: str, titles: DataFrame | None = None) -> DataFrame:
+    """Comments shown under the given titles (``kind, title_id``; all by default), read from
+    the stored comment table."""
+    stored = spark.read.parquet(table_path(location, "catalog_comments"))
+    if titles is not None:
+        stored = stored.join(titles.select("kind", "title_id").distinct(), ["kind", "title_id"], "left_semi")
+    return stored.select("kind", "title_id", "comment_id", "name", C.date_text("posted_on").alias("posted_text"), "body")
+
+
 def movie_comments(spark: SparkSession, location: str, ids=None) -> DataFrame:
     """Comments under each movie, from the log of all posts."""
     return M.comment_thread(comment_log(spark, location), "movie", ids)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.functions import columns as C
 from marquee.operators import details as D
 from marquee.operators.details import Ids
 from marquee.sources.tables import read_catalog
@@ -123,3 +125,14 @@ def series_creator(spark: SparkSession, location: str, ids: Ids = None) -> DataF
 def catalog_counts(spark: SparkSession, location: str) -> DataFrame:
     """Row counts of each stored table per kind, plus latest movies."""
     return D.catalog_counts(read_catalog(spark, location))
+
+
+TRAILER_LINKS_SQL = """
+SELECT kind, title_id, 'https://www.youtube.com/embed/' || nullif(trailer_key, '') AS trailer_url FROM catalog_titles
+"""
+
+
+def trailer_links(spark: SparkSession, location: str) -> DataFrame:
+    """The link that each title's detail page plays as its trailer, if it has one."""
+    titles = read_catalog(spark, location).titles
+    return titles.select("kind", "title_id", C.trailer_url("trailer_key").alias("trailer_url"))

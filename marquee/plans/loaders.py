@@ -144,13 +144,14 @@ def _listed(spark: SparkSession, location: str, kind: str, n: int | None) -> Dat
 
 
 def _reject(store: CatalogStore, table: str, rows: DataFrame, key: list[str]) -> None:
-    """Record rejected rows of ``table`` with their reason, once per key and reason."""
+    """Record rejected rows of ``table`` with their reason, once per kind, key and reason."""
     out = rows.select(
         F.lit(table).alias("table_name"), "kind",
         F.to_json(F.struct(*key)).alias("row_key"), F.col("reason").cast("string").alias("reason"),
     )
-    seen = store.read_side("rejects", REJECT_SCHEMA).select("table_name", "row_key", "reason")
-    store.write_side("rejects", out.join(seen, ["table_name", "row_key", "reason"], "left_anti"))
+    seen = store.read_side("rejects", REJECT_SCHEMA).filter(F.col("table_name") == table)
+    same = [out[c].eqNullSafe(seen[c]) for c in ("kind", "row_key", "reason")]
+    store.write_side("rejects", out.join(seen, same, "left_anti"))
 
 
 #: Rejected rows of every loader: the table, the row's key as JSON and the failed rule.

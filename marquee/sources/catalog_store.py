@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.operators.quality import insert_new
-from marquee.sources.tables import CATALOG_FILES, table_path
+from marquee.sources.tables import CATALOG_FILES, REPLACES, current_rows, table_path
 
 #: Table names, file names, schemas and keys of everything a store holds.
 STORE_TABLES = {
@@ -41,7 +41,7 @@ STORE_TABLES = {
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty one when nothing was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return current_rows(spark.read.schema(schema).parquet(path)).select(*schema.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -96,19 +96,28 @@ def clustered(df: DataFrame, key: list[str]) -> DataFrame:
     return df.sortWithinPartitions(*key)
 
 
-def new_load_id() -> str:
-    """A load folder name that sorts by time and never repeats."""
-    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def new_load_id(replaces: bool = False) -> str:
+    """A load folder name that sorts by time, never repeats, and says whether
+    the load replaces all earlier ones."""
+    return f"{int(time.time() * 1000):013d}{REPLACES if replaces else '-'}{uuid.uuid4().hex[:8]}"
 
 
 def write_load(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, key: list[str],
                mode: str) -> DataFrame:
-    """Write ``rows`` as one load of the table at ``path`` (replacing every
-    earlier load when ``mode='overwrite'``) and return them read back."""
-    load = new_load_id()
+    """Write ``rows`` as one load of the table at ``path`` and return them read back.
+
+    With ``mode='overwrite'``, readers see only this load and later ones from the
+    moment it is complete. Earlier loads are left where they are, so ``rows`` may
+    come from the table itself, and a write that fails changes nothing. Rows can't
+    be replaced by none."""
+    replaces = mode == "overwrite"
+    load = new_load_id(replaces)
     out = clustered(rows.select(*schema.fieldNames()), key).withColumn("load", F.lit(load))
-    out.write.mode(mode).partitionBy("load", "kind").parquet(path)
-    return read_parquet_or_empty(spark, f"{path}/load={load}", schema)
+    out.write.mode("append").partitionBy("load", "kind").parquet(path)
+    written = read_parquet_or_empty(spark, f"{path}/load={load}", schema)
+    if replaces and written.isEmpty() and not read_parquet_or_empty(spark, path, schema).isEmpty():
+        raise ValueError(f"the new rows are none; {path} keeps its rows")
+    return written
 
 
 def create_catalog(spark: SparkSession, location: str, names: tuple[str, ...] = tuple(STORE_TABLES)) -> DataFrame:

@@ -78,6 +78,10 @@ CATALOG_FILES = {
 }
 
 
+#: Part of the name of a load that replaces all earlier ones.
+REPLACES = "-all-"
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The four stored catalog tables."""
@@ -91,6 +95,15 @@ class Catalog:
         return getattr(self, name)
 
 
+def current_rows(df: DataFrame) -> DataFrame:
+    """Rows of the newest load that replaced its table, and of all loads since. A table that is
+    not kept in ``load=`` folders, or was never replaced, is current as a whole."""
+    if "load" not in df.columns:
+        return df
+    newest = df.filter(F.col("load").contains(REPLACES)).select(F.max("load")).scalar()
+    return df.filter(F.col("load") >= F.coalesce(newest, F.lit("")))
+
+
 def read_catalog(spark: SparkSession, location: str) -> Catalog:
     """Scan the stored catalog tables at ``location``.
 
@@ -100,5 +113,5 @@ def read_catalog(spark: SparkSession, location: str) -> Catalog:
     frames = {}
     for name, (schema, _key) in schemas.CATALOG_TABLES.items():
         df = spark.read.schema(schema).parquet(table_path(location, CATALOG_FILES[name]))
-        frames[name] = df.select(*schema.fieldNames())
+        frames[name] = current_rows(df).select(*schema.fieldNames())
     return Catalog(**frames)

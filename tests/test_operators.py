@@ -13,7 +13,7 @@ from marquee import schemas
 from marquee.operators import browse as B
 from marquee.operators import cards, shelves
 from marquee.operators.numbering import running_offsets, sequence_numbers
-from marquee.operators.similar import genre_subsets, similar_titles_all, similar_to
+from marquee.operators.similar import similar_titles_all, similar_to
 from marquee.sources import documents as docs
 from marquee.sources.tables import Catalog
 
@@ -96,11 +96,15 @@ def test_similar_to_agrees_with_all_titles_job(spark):
         }
 
 
-def test_genre_subsets(spark):
-    df = spark.createDataFrame([(["a", "b", "c"],), (["x"],)], "sig array<string>")
-    got = [sorted(map(tuple, r[0])) for r in df.select(genre_subsets("sig")).collect()]
-    assert got[0] == sorted([("a",), ("b",), ("c",), ("a", "b"), ("a", "c"), ("b", "c"), ("a", "b", "c")])
-    assert got[1] == [("x",)]
+def test_titles_with_very_many_genres(spark):
+    genres = [f"g{i:02}" for i in range(33)]
+    links = [("movie", 1, g) for g in genres] + [("movie", 2, g) for g in genres[:32]] + [("movie", 3, "g00")]
+    titles = spark.createDataFrame([("movie", i, dt.date(2023, 1, i)) for i in (1, 2, 3)], "kind string, title_id long, release_date date")
+    links = spark.createDataFrame(links, "kind string, title_id long, genre_name string")
+    got = similar_titles_all(Catalog(titles, links, None, None)).collect()
+    assert sorted((r.title_id, r.rank, r.similar_id, r.shared_genres) for r in got) == [
+        (1, 1, 2, 32), (1, 2, 3, 1), (2, 1, 1, 32), (2, 2, 3, 1), (3, 1, 2, 1), (3, 2, 1, 1),
+    ]
 
 
 def test_sequence_numbers_match_row_number_with_a_hot_instant(spark):
@@ -198,13 +202,11 @@ def test_featured_actor_names_distinct_in_person_order(spark):
     assert row.runtime_text == "1h 30m"
 
 
-def test_browse_page_deep_and_shallow_agree(spark, monkeypatch):
+def test_browse_page(spark):
     rows = [(i, f"T{i}") for i in random.Random(1).sample(range(10_000_000), 500)]
     df = spark.createDataFrame(rows, "title_id long, title string")
-    shallow = [tuple(r) for r in B.browse_page(df, page=7, size=12).orderBy("position").collect()]
-    monkeypatch.setattr(B, "SHALLOW_PAGE_ROWS", 0)
     deep = [tuple(r) for r in B.browse_page(df, page=7, size=12).orderBy("position").collect()]
-    assert shallow == deep and len(deep) == 12
+    assert len(deep) == 12
     ordered = sorted(rows)
     assert [r[1] for r in deep] == [t[0] for t in ordered[72:84]]
     assert {r[3] for r in deep} == {42}
@@ -267,14 +269,12 @@ def test_comment_numbering_with_many_buckets_matches_row_number(spark):
     )
 
 
-def test_paging_in_another_order(spark, monkeypatch):
+def test_paging_in_another_order(spark):
     rows = [(i, f"T{i}", float(i % 7)) for i in range(1, 200)]
     df = spark.createDataFrame(rows, "title_id long, title string, rating double")
     want = [r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]))][12:24]
     got = [r.title_id for r in B.browse_page(df, 2, 12, order=("rating",)).orderBy("position").collect()]
-    monkeypatch.setattr(B, "SHALLOW_PAGE_ROWS", 0)
-    deep = [r.title_id for r in B.browse_page(df, 2, 12, order=("rating",)).orderBy("position").collect()]
-    assert got == want == deep
+    assert got == want
 
 
 def test_repartitioned_inputs_change_nothing(spark):

@@ -10,6 +10,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from marquee import schemas
 from marquee.operators import comments as M
@@ -267,3 +268,32 @@ def test_title_doc_stream_replay_adds_copies_only(spark):
     assert_same(loaded, duck(source), loaders.STREAM_TITLE_DOCS_SQL)
     rejected = title_docs.rejected_docs(outcomes)
     assert rejected.count() > 0 and rejected.filter("reason is null").count() == 0
+
+
+def test_replacing_a_catalog_with_its_own_rows_keeps_them(spark, sf001, tmp_path):
+    home = str(tmp_path)
+    stored = read_catalog(spark, sf001)
+    write_catalog(spark, {name: stored.table(name) for name in ("titles", "title_genres", "title_cast", "people")}, home)
+    before = sorted(r.title_id for r in read_catalog_titles(spark, home).collect())
+    changed = maintenance.refresh_title_categories(spark, home, target=home, as_of=dt.date(2030, 1, 1))
+    assert sorted(r.title_id for r in changed.collect()) == before
+    now = read_catalog_titles(spark, home)
+    assert sorted(r.title_id for r in now.collect()) == before and now.filter("category = 'latest'").isEmpty()
+    with pytest.raises(ValueError):
+        write_catalog(spark, {"titles": now.limit(0)}, home)
+
+
+def read_catalog_titles(spark, location):
+    return CatalogStore(spark, location).added("titles")
+
+
+def test_streams_read_tables_kept_in_folders(spark, sf001, tmp_path):
+    for name in ("comment_posts", "movie_docs", "credit_docs", "image_assets", "catalog_titles", "catalog_title_genres",
+                 "catalog_title_cast", "catalog_people"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    home = str(tmp_path)
+    assert comment_stream.stream_comments(spark, home).count() == comment_stream.stream_comments(spark, sf001).count() > 0
+    target = f"{home}/out"
+    ids = lambda df: sorted(r.title_id for r in df.collect())
+    loaded = ids(title_docs.stream_title_docs(spark, home, target))
+    assert loaded == ids(title_docs.stream_title_docs(spark, sf001)) == ids(read_catalog_titles(spark, target)) != []
