@@ -100,8 +100,9 @@ def current_rows(df: DataFrame) -> DataFrame:
     not kept in ``load=`` folders, or was never replaced, is current as a whole."""
     if "load" not in df.columns:
         return df
-    newest = df.filter(F.col("load").contains(REPLACES)).select(F.max("load")).scalar()
-    return df.filter(F.col("load") >= F.coalesce(newest, F.lit("")))
+    # a literal, as Spark takes two reads of a path for the same plan even if a load came between
+    newest = df.filter(F.col("load").contains(REPLACES)).agg(F.max("load")).first()[0]
+    return df.filter(F.col("load") >= newest) if newest else df
 
 
 def read_catalog(spark: SparkSession, location: str) -> Catalog:
