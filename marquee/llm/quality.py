@@ -23,18 +23,15 @@ from marquee.llm.tables import documents, fold, stored
 from marquee.sources.tables import table_path
 
 _TERM = re.compile(r"[^\W_]+|(?:[^\w\s]|_)+")
-#: The term that counts words equal to the word before them; no text can hold it.
+#: Stands for a term equal to the one before it; no text can hold it.
 REPEATED = " repeated"
 
 
 def terms_of(text: str | None) -> Counter:
-    """Terms of a text: runs of letters and digits, in their case, runs of signs, and how often
-    a word is said again at once."""
+    """Terms of a text: runs of letters and digits, in their case, and runs of signs. A term said
+    again at once doesn't count again, but as a repetition."""
     terms = _TERM.findall(text or "")
-    counts = Counter(terms)
-    if repeated := sum(map(eq, terms, terms[1:])):
-        counts[REPEATED] = repeated
-    return counts
+    return Counter(REPEATED if again else term for term, again in zip(terms, map(eq, terms, ["", *terms])))
 
 
 @dataclass
