@@ -3,8 +3,9 @@
 One hash permutation is cut into bins, whose smallest values are the signature; an empty bin
 takes the value of a random full one. Documents that agree in a band of the signature share a
 bucket. In each bucket all are compared with one member only, so candidate pairs are no more
-than bucket entries; members that this leaves in different groups are then compared with a
-few more. Every link is confirmed on the full sets. Texts with equal sets count as one, so a
+than bucket entries. Members that this leaves in different groups are compared with all those
+that share one of their rarest shingles, which misses no link. Every link is confirmed on the
+full sets. Texts with equal sets count as one, so a
 thousand copies cost no more than one.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -24,8 +25,8 @@ from marquee.llm.tables import documents, stored
 BINS = 320
 #: Marks for the documents whose full sets are asked for.
 MARKS = 1 << 24
-#: Members of a bucket that those of other groups are compared with in the second round.
-MIDDLES = 3
+#: Counters for the frequency of shingles.
+SLOTS = 1 << 18
 _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)]
 _SHIFT = np.uint64(32)
 
@@ -117,11 +118,9 @@ def _marks(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets have at least ``percent`` of their union in common."""
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    marked = asked.sparkSession.sparkContext.broadcast(_marks(asked))
+def _full_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, found``: the full shingle sets of the documents ``doc_id``, and perhaps of a few others."""
+    marked = ids.sparkSession.sparkContext.broadcast(_marks(ids))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = marked.value
@@ -130,6 +129,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             found = [shingles(text, size).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "found": found})
 
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.filter("doc_id is not null").select(doc_id.alias("doc_id"), "text", _mark(doc_id).alias("mark"))
+    return stored(texts.mapInPandas(sets, "doc_id long, found binary"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets have at least ``percent`` of their union in common."""
+
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
@@ -139,13 +146,56 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    doc_id = F.col("doc_id").cast("long")
-    texts = docs.filter("doc_id is not null").select(doc_id.alias("doc_id"), "text", _mark(doc_id).alias("mark"))
-    full = stored(texts.mapInPandas(sets, "doc_id long, found binary"), "shingle-sets")
     of = lambda side: full.select(F.col("doc_id").alias(side), F.col("found").alias(f"of_{side}"))
     return pairs.join(of("b"), "b").join(of("a"), "a").filter(similar("of_a", "of_b")).select("a", "b")
 
 
+def _frequencies(full: DataFrame) -> np.ndarray:
+    """How often shingles occur, counted in ``SLOTS`` slots by hash whatever their number."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, "int64")
+        for batch in batches:
+            for found in batch["found"]:
+                total += np.bincount(np.frombuffer(found, "uint64") % np.uint64(SLOTS), minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+
+    counts = np.zeros(SLOTS, "int64")
+    for r in full.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[r.slot] = r.n
+    return counts
+
+
+def _rare_pairs(full: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of different groups that may have ``percent`` of their union in common.
+
+    With all shingles in one order, rare ones first, two such sets share one near the start of
+    both. So passages that many documents hold bring nobody together, and no pair is lost.
+    ``groups`` has ``id, group`` and ``peers``, the size of the group."""
+    shared = full.sparkSession.sparkContext.broadcast(_frequencies(full))
+
+    def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        often = shared.value
+        for batch in batches:
+            for doc, found in zip(batch["doc_id"], batch["found"]):
+                found = np.frombuffer(found, "uint64")
+                n = len(found)
+                first = np.lexsort((found, often[found % np.uint64(SLOTS)]))[: n - -(-percent * n // 100) + 1]
+                yield pd.DataFrame({"id": doc, "n": n, "place": np.arange(len(first)), "shingle": found[first].view("int64")})
+
+    placed = full.mapInPandas(starts, "id long, n long, place long, shingle long").join(groups, "id")
+    placed = stored(placed, "rare-shingles")
+    # the largest group of a shingle is compared with the others, never with itself
+    lead = placed.groupBy("shingle").agg(F.max(F.struct("peers", "group")).alias("lead"), F.min("group").alias("g"), F.max("group").alias("h"))
+    others = placed.join(lead.filter("g != h"), "shingle").filter(F.col("group") != F.col("lead.group"))
+    others = others.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "place", "group")))
+    left = F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2"))
+    fits = (100 + percent) * left >= percent * (F.col("n") + F.col("n_2"))
+    pairs = placed.join(others, "shingle").filter((F.col("group") != F.col("group_2")) & fits)
+    return pairs.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the size of each document's shingle set and the
     smallest id that can be reached from it over links between sets whose shared part is at
@@ -172,19 +222,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     near = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
     star = entries.join(middle, "key").filter((F.col("id") != F.col("m.id")) & near(F.col("n"), F.col("m.n")))
     star = stored(star.select(F.least("id", "m.id").alias("a"), F.greatest("id", "m.id").alias("b")).distinct(), "star-pairs")
-    links = stored(_confirmed(star, docs, size, percent), "star-links")
+    asked = star.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = stored(_confirmed(star, _full_sets(asked, docs, size), percent), "star-links")
 
-    # what a star leaves apart is compared with more members, of other groups only
-    group = components(links)
-    apart = entries.join(group, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+    # members of a bucket that its star leaves in different groups may still be near each other
+    apart = entries.join(components(links), F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
     open_keys = apart.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
-    apart = stored(apart.join(open_keys, "key", "left_semi").select("key", "id", "n", "group", "known"), "open-buckets")
-    order = Window.partitionBy("key").orderBy(F.desc("known"), F.desc("id"))
-    middles = apart.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= MIDDLES)
-    middles = middles.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "group")))
-    rest = apart.join(middles, "key").filter((F.col("group") != F.col("group_2")) & near(F.col("n"), F.col("n_2")))
-    rest = rest.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    links = links.unionAll(_confirmed(stored(rest, "open-pairs"), docs, size, percent))
+    apart = stored(apart.join(open_keys, "key", "left_semi").select("id", "group").distinct(), "open-buckets")
+    apart = apart.join(apart.groupBy("group").agg(F.count("*").alias("peers")), "group")
+    full = _full_sets(apart.select(F.col("id").alias("doc_id")), docs, size)
+    rest = stored(_rare_pairs(full, apart, percent).join(star, ["a", "b"], "left_anti"), "open-pairs")
+    links = links.unionAll(_confirmed(rest, full, percent))
 
     group = components(links).select(F.col("node").alias("set_id"), "component")
     of_set = sets.join(group, "set_id", "left").select("digest", F.coalesce("component", "set_id").alias("component_id"))

@@ -94,6 +94,11 @@ def test_near_duplicates_match_all_pairs(spark):
             for _ in range(random.randrange(4)):
                 copy[random.randrange(len(copy))] = str(random.randrange(500))
             texts.append(" ".join(copy))
+    # one passage in many texts that are not near each other, but for every fourth and the one before it
+    passage = [str(i) for i in range(1000, 1060)]
+    for i in range(60):
+        own = own if i % 4 == 3 else [str(random.randrange(10_000)) for _ in range(25)]
+        texts.append(" ".join(passage + own + ["end"] * (i % 2)))
     texts += [None, "", "one", "ONE"]
     sets = {i: set(near_duplicates.shingles(t, 3).tolist()) for i, t in enumerate(texts)}
     group = {i: i for i in sets}
