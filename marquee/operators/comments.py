@@ -100,6 +100,17 @@ def accepted_posts(posts: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def count_comments(posts: DataFrame, titles: DataFrame, by: list[str]) -> DataFrame:
+    """Accepted posts per ``by``, which holds ``kind`` and ``title_id`` and may hold ``posted_on``.
+
+    Posts are counted before titles are joined, so a title with very many posts meets the join
+    as a few rows."""
+    fits = lambda name, most: F.coalesce(C.code_points(name) <= most, F.lit(True))
+    good = first_received(posts).filter(fits("name", C.COMMENT_NAME_MAX) & fits("body", C.COMMENT_BODY_MAX))
+    counts = good.withColumn("posted_on", C.utc_date("submitted_at")).groupBy(*by).agg(F.count(F.lit(1)).alias("comments"))
+    return counts.join(titles.select("kind", "title_id"), ["kind", "title_id"], "left_semi").select(*by, "comments")
+
+
 def append_comments(posts: DataFrame, titles: DataFrame, log: DataFrame | None = None) -> AppendResult:
     """Turn posts into numbered comments.
 

@@ -34,6 +34,23 @@ def title_reject_reason() -> Column:
     )
 
 
+def title_faults() -> Column:
+    """Names of all rules a candidate title row fails, in ascending order."""
+    movie = F.col("kind") == "movie"
+    runtime = F.coalesce(F.col("runtime_min").between(0, C.RUNTIME_MAX), F.lit(False))
+    overview_max = F.when(movie, F.lit(C.OVERVIEW_MAX["movie"])).otherwise(F.lit(C.OVERVIEW_MAX["tv"]))
+    latest = F.coalesce(F.col("category") == "latest", F.lit(False))
+    rules = {
+        "bad_runtime": movie & ~runtime,
+        "missing_image": F.col("poster").isNull() | F.col("background").isNull(),
+        "missing_rating": F.col("rating").isNull() & ~latest,
+        "missing_release_date": F.col("release_date").isNull(),
+        "overview_too_long": C.code_points("overview") > overview_max,
+        "title_too_long": C.code_points("title") > C.TITLE_MAX,
+    }
+    return F.array_compact(F.array(*(F.when(failed, F.lit(name)) for name, failed in rules.items())))
+
+
 def validate_titles(candidates: DataFrame) -> DataFrame:
     """Candidate title rows with ``accepted`` and ``reason`` (null when accepted)."""
     return candidates.withColumn("reason", title_reject_reason()).withColumn(

@@ -166,8 +166,7 @@ def comment_activity(spark: SparkSession, location: str) -> DataFrame:
     "most discussed" lists. A title holding a large share of all posts is
     counted with partial aggregates, never gathered in one task."""
     cat = read_catalog(spark, location)
-    accepted = M.accepted_posts(read_raw(spark, location, "comment_posts"), cat.titles)
-    return accepted.groupBy("kind", "title_id", "posted_on").agg(F.count(F.lit(1)).alias("comments"))
+    return M.count_comments(read_raw(spark, location, "comment_posts"), cat.titles, ["kind", "title_id", "posted_on"])
 
 
 COMMENT_ACTIVITY_RANKED_SQL = f"""

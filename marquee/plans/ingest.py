@@ -129,6 +129,29 @@ r AS (SELECT kind, title_id, {REASON_SQL} AS reason FROM cand)
 SELECT kind, title_id, reason IS NULL AS accepted, reason FROM r
 """
 
+REJECTED_TITLES_SQL = f"""
+WITH cand AS (
+  SELECT kind, title_id, title, overview, poster, background, runtime_min, rating, release_date, category
+  FROM ({BUILD_MOVIES_SQL})
+  UNION ALL
+  SELECT kind, title_id, title, overview, poster, background, NULL, rating, release_date, category
+  FROM ({BUILD_SERIES_SQL})
+),
+r AS (
+  SELECT kind, title_id, title, list_filter([
+    CASE WHEN kind = 'movie' AND (runtime_min IS NULL OR runtime_min NOT BETWEEN 0 AND 1439) THEN 'bad_runtime' END,
+    CASE WHEN poster IS NULL OR background IS NULL THEN 'missing_image' END,
+    CASE WHEN rating IS NULL AND category IS DISTINCT FROM 'latest' THEN 'missing_rating' END,
+    CASE WHEN release_date IS NULL THEN 'missing_release_date' END,
+    CASE WHEN length(overview) > CASE kind WHEN 'movie' THEN 1000 ELSE 2000 END THEN 'overview_too_long' END,
+    CASE WHEN length(title) > 250 THEN 'title_too_long' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM cand
+)
+SELECT kind, title_id, title, reasons FROM r
+WHERE len(reasons) > 0 AND (kind, title_id) IN (SELECT (kind, title_id) FROM ({READ_LISTING_SQL}))
+"""
+
 CLASSIFY_TITLES_SQL = f"""
 SELECT kind, title_id, CAST((2024 - year(release_date)) * 12 + 1 - month(release_date) AS INTEGER) AS months,
        {_category_sql('release_date', 'rating')} AS category
@@ -294,6 +317,14 @@ def validate_titles(spark: SparkSession, location: str, as_of: dt.date = AS_OF)
     return Q.validate_titles(candidate_titles(spark, location, as_of)).select("kind", "title_id", "accepted", "reason")
 
 
+def rejected_titles(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every listed title that the loaders refuse, with all rules it fails, to mend at the source."""
+    listed = read_listing(spark, location).select("kind", "title_id").distinct()
+    listed_titles = candidate_titles(spark, location, as_of).join(listed, ["kind", "title_id"], "left_semi")
+    faults = listed_titles.select("kind", "title_id", "title", Q.title_faults().alias("reasons"))
+    return faults.filter(F.size("reasons") > 0)
+
+
 def classify_titles(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Month gap and category of every stored title for ``as_of``."""
     return I.classify_titles(read_catalog(spark, location).titles, as_of)

@@ -307,3 +307,36 @@ def test_automatic_buckets_above_one_bucket_of_rows(spark):
         F.count(F.lit(1)).alias("rows"), F.sum(F.abs(F.col("seq") - F.col("key") - 1)).alias("off")
     ).first()
     assert got.rows == n and got.off == 0
+
+
+def test_all_faults_of_refused_titles(spark):
+    from marquee.operators.quality import title_faults
+
+    # made up for the test: a movie and a series with one id, and rows at the borders of the rules
+    schema = ("kind string, title_id long, title string, overview string, poster binary, background binary, "
+              "runtime_min int, rating double, release_date date, category string")
+    image, day = bytearray(b"x"), dt.date(2024, 1, 1)
+    rows = [
+        ("movie", 1, "T" * 251, "o" * 1001, None, image, 1440, None, None, None),
+        ("tv", 1, "T" * 250, "o" * 1001, image, None, None, None, day, "latest"),
+        ("movie", 2, "T", None, image, image, 1439, 0.0, day, None),
+        ("movie", 3, None, "", image, image, None, 1.0, day, None),
+    ]
+    got = [r.f for r in spark.createDataFrame(rows, schema).select("kind", "title_id", title_faults().alias("f")).collect()]
+    assert got == [
+        ["bad_runtime", "missing_image", "missing_rating", "missing_release_date", "overview_too_long", "title_too_long"],
+        ["missing_image"], [], ["bad_runtime"],
+    ]
+
+
+def test_counting_comments_of_a_busy_title(spark):
+    from marquee.operators.comments import count_comments
+
+    # made up for the test: most posts are under one movie; one is sent twice, one is too long, one has no title
+    at = dt.datetime(2024, 1, 1, 12)
+    posts = [(i, "movie", 1, "n", "b", at, at) for i in range(50)] + [(0, "movie", 1, "n", "b", at, at + dt.timedelta(1))]
+    posts += [(60, "movie", 1, "n", "b" * 5000, at, at), (61, "tv", 1, None, None, at, at), (62, "tv", 9, "n", "b", at, at)]
+    schema = "submission_id long, kind string, title_id long, name string, body string, submitted_at timestamp, received_at timestamp"
+    titles = spark.createDataFrame([("movie", 1), ("tv", 1)], "kind string, title_id long")
+    got = count_comments(spark.createDataFrame(posts, schema), titles, ["kind", "title_id"]).collect()
+    assert sorted(map(tuple, got)) == [("movie", 1, 50), ("tv", 1, 1)]
