@@ -161,6 +161,18 @@ def test_log_probabilities_sum_to_one_and_count_words(spark, odd):
     assert got.lm.base == pytest.approx(sum(lm.log10((c + 1) / (11 + 4 + 1)) for c in (3, 3, 0, 3)))
 
 
+def test_new_words_share_their_probability(spark):
+    corpus = spark.createDataFrame([(f"a b c d{i}",) for i in range(50)], "text string")
+    words = lm.word_counts(corpus)
+    tree = lm.fit_suffix_tree(corpus, words)
+    docs = spark.createDataFrame([(0, "a b c"), (1, "x y z")], "i int, text string")  # x, y and z are made up
+    known, new = (r.lm.score for r in lm.log_probabilities(docs, words, tree).orderBy("i").collect())
+    end = lm.log_probabilities(spark.createDataFrame([("",)], "text string"), words, tree).first().lm.score
+    assert new < known
+    # as many new words as known ones can't have more than all that is left for new words
+    assert tree.distinct * 10 ** ((new - end) / 3) <= tree.unknown
+
+
 def test_odd_rows_and_empty_tables(spark, odd, none):
     bench = spark.createDataFrame([], "item_id long, text string")
     model = languages.fit_languages(none)
