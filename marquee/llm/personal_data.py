@@ -26,8 +26,11 @@ KINDS = {
 #: Keys that their form gives away: hexadecimal digests of common lengths.
 KEY_FORMAT = "(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})"
 OTHER = "secret"
-#: A word and up to six signs, then a run with a digit in it.
-_IN_CONTEXT = r"\p{L}{1,20}[^\p{L}\p{N}\n]{1,6}(?=[A-Za-z0-9@._+-]*[0-9])[A-Za-z0-9@._+-]{6,128}"
+#: What values of any kind are made of.
+_VALUE = "[A-Za-z0-9@._+/=~-]"
+#: A word and up to six signs, then a run that patterns are learned from: not short, and with a digit early on.
+_IN_CONTEXT = rf"\p{{L}}{{1,20}}[^\p{{L}}\p{{N}}\n]{{1,6}}(?=[A-Za-z@._+/=~-]{{0,127}}+[0-9]){_VALUE}{{6,}}+"
+_CONTEXT = r"\p{L}{1,20}[^\p{L}\p{N}\n]{1,6}(?=[A-Za-z0-9@._+-]*[0-9])[A-Za-z0-9@._+-]{6,128}"
 _CONTEXT = r"^\p{L}{1,20}[^\p{L}\p{N}\n]{1,6}"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -101,6 +104,22 @@ def _in_context(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.transform(_matches(text, "", _IN_CONTEXT), split)).otherwise(none)
 
 
+def _after(text: Column, kind: str, patterns: list[str]) -> Column:
+    """Spans of whatever follows one of the lexical patterns, to its end."""
+    longest_first = "|".join(rf"\Q{p}\E" for p in sorted(patterns, key=lambda p: (-len(p), p)))
+    # a pattern begins with a word, or with the last 20 letters of a longer one
+    before = rf"(?iu)(?:(?<!\p{{L}})|(?=\p{{L}}{{20}}\P{{L}}))(?:{longest_first})"
+
+    def value(span: Column) -> Column:
+        skipped = F.length(F.regexp_extract(span["value"], f"^{before}", 0))
+        return F.struct(
+            span["kind"].alias("kind"), (span["start"] + skipped).alias("start"), span["end"].alias("end"),
+            F.substr(span["value"], skipped + 1).alias("value"),
+        )
+
+    return F.transform(_matches(text, kind, f"{before}{_VALUE}++"), value)
+
+
 def learned_patterns(
     occurrences: DataFrame, rounds: int = 3, least_score: float = 0.6, least_values: int = 5
 ) -> DataFrame:
@@ -131,29 +150,28 @@ def personal_data(docs: DataFrame) -> DataFrame:
     four kinds) and ``spans`` (these and the learned ones, by kind and place), each span with
     ``kind, start, end, value``; places count characters, and the end is exclusive.
 
-    A null or empty text has none. Learned spans that overlap a base one are left out. Each row
-    is searched for itself, repeated ones too."""
+    A null or empty text has none. Learned spans that overlap a base one are left out, unless
+    they are secrets that reach beyond it. Each row is searched for itself, repeated ones too."""
     text = F.coalesce("text", F.lit(""))
-    read = docs.withColumns({"text_key": F.xxhash64("text"), "base": base_spans(text), "_more": _in_context(text)})
-    read = stored(read.drop("text").withColumn("_row", F.monotonically_increasing_id()), "read-texts")
-
-    each = read.select("_row", "base", F.explode("_more").alias("m"))
-    covers = F.filter("base", lambda s: (s["start"] < F.col("m.end")) & (F.col("m.start") < s["end"]))
-    each = each.select(
-        "_row", "m.*", F.when(F.size(covers) > 0, covers[0]["kind"]).when(F.col("m.value").rlike(f"^{KEY_FORMAT}$"), OTHER).alias("known"),
-        (F.size(covers) > 0).alias("is_base"),
-    )
-    trusted = learned_patterns(each)
-    more = (
-        each.filter(~F.col("is_base"))
-        .join(stored(trusted, "trusted-patterns"), "pattern")
-        .groupBy("_row")
-        .agg(F.collect_list(F.struct("kind", "start", "end", "value")).alias("_learned"))
-    )
+    each = docs.select(base_spans(text).alias("base"), F.explode(_in_context(text)).alias("m"))
+    covered = F.filter("base", lambda s: (s["start"] < F.col("m.end")) & (F.col("m.start") < s["end"]))
+    known = F.when(F.size(covered) > 0, F.get(covered, F.lit(0))["kind"]).when(F.col("m.value").rlike(f"^{KEY_FORMAT}$"), OTHER)
+    by_pattern: dict[str, list[str]] = {}
+    for r in learned_patterns(each.select("m.pattern", "m.value", known.alias("known"))).collect():
+        by_pattern.setdefault(r.kind, []).append(r.pattern)
+
     none = F.array().cast(f"array<{SPAN}>")
-    joined = read.join(more, "_row", "left").withColumn("_all", F.concat("base", F.coalesce(F.col("_learned").cast(f"array<{SPAN}>"), none)))
+    learned = F.concat(none, *(_after(text, kind, patterns) for kind, patterns in sorted(by_pattern.items())))
+    read = docs.withColumns({"text_key": F.xxhash64("text"), "base": base_spans(text), "_learned": learned})
+    read = stored(read.drop("text"), "read-texts")
+
+    def is_new(span: Column) -> Column:
+        beyond = lambda s: (span["kind"] == OTHER) & ((span["start"] < s["start"]) | (s["end"] < span["end"]))
+        return F.forall("base", lambda s: (s["end"] <= span["start"]) | (span["end"] <= s["start"]) | beyond(s))
+
+    joined = read.withColumn("_all", F.concat("base", F.filter("_learned", is_new)))
     by_kind = [F.array_sort(F.filter("_all", _of_kind(k))) for k in (*KINDS, OTHER)]
-    return joined.withColumn("spans", F.concat(*by_kind)).drop("_row", "_more", "_learned", "_all")
+    return joined.withColumn("spans", F.concat(*by_kind)).drop("_learned", "_all")
 
 
 def redacted(docs: DataFrame) -> DataFrame:

@@ -60,6 +60,14 @@ def test_contexts_of_known_keys_reveal_others(spark):
     assert masked[20] == 'x key = "<SECRET>" y' and len(masked) == 21
 
 
+def test_values_after_trusted_words_are_masked_to_their_end(spark):
+    # keys made up for the test: a long one, one with other signs, one without digits and a short one
+    keys = ["ab1" * 100, "ab/cd==12~ef/+4930123456789/x", "abcdefgh", "xyz"]
+    texts = [f'key = "{hashlib.md5(bytes([i])).hexdigest()}"' for i in range(20)] + [f'my Key = "{key}" y' for key in keys]
+    masked = personal_data.redacted(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert sorted({r.text for r in masked.collect()}) == ['key = "<SECRET>"', 'my Key = "<SECRET>" y']
+
+
 @pytest.mark.parametrize("block_chars", [16_000_000, 300])
 def test_benchmark_words_are_found_wherever_they_stand(spark, block_chars):
     random.seed(9)
