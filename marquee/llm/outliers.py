@@ -80,19 +80,26 @@ def _vector(stats: Column) -> dict[str, Column]:
 
 
 def _peers(rows: DataFrame, least: int) -> DataFrame:
-    """Give each row the group it is compared with: its language and source, or only its
-    language, or all rows, whichever has at least ``least`` rows."""
+    """Give each row the group it is compared with: its language and source, or its language, or
+    all rows, whichever has at least ``least`` rows. The row that is compared has ``_own``.
+
+    A language, or all rows, that others are compared with has all its rows: those with a group
+    of their own stand there once more, without ``_own`` and ``_row``."""
     lang, source = F.coalesce(F.col("_lang"), F.lit("")), F.coalesce(F.col("_source"), F.lit(""))
     rows = rows.withColumns({"_lang": lang, "_source": source})
     fine = stored(rows.groupBy("_lang", "_source").agg(F.count("*").alias("_n")), "group-sizes")
-    coarse = fine.groupBy("_lang").agg(F.sum("_n").alias("_m"))
-    peer = (
-        F.when(F.col("_n") >= least, F.concat_ws("\n", "_lang", "_source"))
-        .when(F.col("_m") >= least, F.col("_lang"))
-        .otherwise("\n\n")
-    )
-    groups = stored(fine.join(coarse, "_lang").select("_lang", "_source", peer.alias("_peer")), "groups")
-    return rows.join(groups, ["_lang", "_source"]).drop("_lang", "_source")
+    coarse = fine.groupBy("_lang").agg(F.sum("_n").alias("_m"), F.min("_n").alias("_least"))
+    smallest = coarse.agg(F.min("_m")).first()[0] or 0
+    by_source, by_lang = F.col("_n") >= least, F.col("_m") >= least
+    levels = [
+        (F.concat_ws("\n", "_lang", "_source"), by_source, by_source),
+        (F.col("_lang"), by_lang & (F.col("_least") < least), by_lang & ~by_source),
+        (F.lit("\n\n"), F.lit(smallest < least), ~by_lang),
+    ]
+    uses = F.array(*(F.when(used, F.struct(peer.alias("_peer"), own.alias("_own"))) for peer, used, own in levels))
+    groups = stored(fine.join(coarse, "_lang").select("_lang", "_source", F.array_compact(uses).alias("_uses")), "groups")
+    placed = rows.join(groups, ["_lang", "_source"]).drop("_lang", "_source")
+    return placed.select("*", F.inline("_uses")).drop("_uses").withColumn("_row", F.when(F.col("_own"), F.col("_row")))
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
@@ -126,14 +133,14 @@ def robust_distances(
 
     Each group's estimate comes from the ``share`` of its documents that lie closest to the
     estimate before, ``steps`` times over, starting from all of them by their distance from the
-    medians. Groups of fewer than ``least_group`` documents are joined with others of their
-    language, then with all. Null languages and sources are groups too, and null texts count
+    medians. Documents of groups with fewer than ``least_group`` are compared with all of their
+    language, or with all documents if that has too few as well. Null languages and sources are groups too, and null texts count
     as empty ones. ``STATISTICS`` says how little spread a group is taken to have."""
     rows = text_statistics(docs.withColumns({"_lang": F.col("lang").cast("string"), "_source": F.col("source").cast("string")}))
     rows = stored(rows, "text-statistics")
     carried = [c for c in rows.columns if c not in ("_lang", "_source")]
-    whole = _peers(rows.select(F.struct(*carried).alias("_row"), "_lang", "_source"), least_group)
-    rows = stored(whole.withColumns(_vector(F.col("_row.stats"))), "vectors")
+    vectors = rows.select(F.struct(*carried).alias("_row"), "_lang", "_source").withColumns(_vector(F.col("_row.stats")))
+    rows = stored(_peers(vectors, least_group), "vectors")
 
     middle = rows.groupBy("_peer").agg(*(F.percentile_approx(name, 0.5).alias(f"_m{i}") for i, name in enumerate(STATISTICS)))
     around = rows.join(stored(middle, "medians"), "_peer")
@@ -143,7 +150,7 @@ def robust_distances(
         border = stored(near.groupBy("_peer").agg(F.percentile_approx("_d", share).alias("_border")), "borders")
         inside = near.join(border, "_peer").filter(F.col("_d") <= F.col("_border"))
         near = _distance(rows, _estimate(inside))
-    return near.select("_row.*", F.sqrt("_d").alias("distance"))
+    return near.filter("_own").select("_row.*", F.sqrt("_d").alias("distance"))
 
 
 def document_rules(spark: SparkSession, location: str, furthest: float = 5.0) -> DataFrame:

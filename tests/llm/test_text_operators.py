@@ -134,6 +134,16 @@ def test_statistics_match_plain_counts(spark):
     assert tuple(stats[1]) == (0,) * 7 and stats[2].n_upper == 2
 
 
+def test_small_groups_are_compared_with_their_whole_language(spark):
+    rng = random.Random(1)
+    text = lambda: " ".join(rng.choice(("one", "three", "seven", "eleven")) for _ in range(rng.randint(80, 120)))
+    rows = [(i, text(), "en", "large") for i in range(150)]
+    rows += [(150, "#$%& " * 100, "en", "rare"), (151, text(), "en", "rare"), (152, "#$%& " * 100, "xx", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    far = {r.doc_id for r in outliers.robust_distances(docs).filter("distance > 5").collect()}
+    assert far == {150, 152} and outliers.robust_distances(docs).count() == len(rows)
+
+
 def test_packing_keeps_every_part_once(spark, odd):
     random.seed(1)
     rows = [(i, random.randint(0, 300)) for i in range(400)] + [(None, 5), (400, None)]
