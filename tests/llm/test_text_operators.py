@@ -1,6 +1,7 @@
 """Text operators against plain versions of the same rules, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -191,6 +192,27 @@ def test_new_words_share_their_probability(spark):
     assert tree.distinct * 10 ** ((new - end) / 3) <= tree.unknown
 
 
+def test_contexts_are_as_long_as_they_help(spark):
+    corpus = spark.createDataFrame([(t,) for t in ("m n o x", "k n o y", "j o z") for _ in range(30)], "text string")
+    words = lm.word_counts(corpus)
+    tree = lm.fit_suffix_tree(corpus, words)
+    docs = spark.createDataFrame([(0, "m n o x"), (1, "m n o y")], "i int, text string")
+    seen, swapped = (r.lm.score for r in lm.log_probabilities(docs, words, tree).orderBy("i").collect())
+    assert seen > swapped + 1
+
+
+def test_texts_of_all_words_have_a_probability_of_one_in_all(spark):
+    corpus = spark.createDataFrame([(t,) for t in ("a b", "b c", "c a") for _ in range(40)], "text string")
+    words = lm.word_counts(corpus)
+    # with and without runs that every task holds
+    for share in (1e-6, 0.5):
+        tree = lm.fit_suffix_tree(corpus, words, least_word=share)
+        texts = [t for n in range(5) for t in itertools.product(("a", "b", "c", "new"), repeat=n)]
+        docs = spark.createDataFrame([(" ".join(t), t.count("new")) for t in texts], "text string, n int")
+        scored = lm.log_probabilities(docs, words, tree).collect()
+        assert 0.95 < sum(10**r.lm.score * (tree.distinct + 1) ** r.n for r in scored) <= 1 + 1e-9
+
+
 def test_odd_rows_and_empty_tables(spark, odd, none):
     bench = spark.createDataFrame([], "item_id long, text string")
     model = languages.fit_languages(none)
