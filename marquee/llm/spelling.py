@@ -2,7 +2,8 @@
 
 Pairs of near words are found through their pivots: of a word's rarest letter pairs, two that
 don't overlap. One change of a letter spares one of the two, so it stands among the rarest pairs
-of the other word, at most one place further. All words that share such a pair are then compared.
+of the other word, at most one place further, and all letters before it or all behind it are the
+same. Words that agree in this are then compared.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import stored
 
 LETTERS = "a-zÀ-ÿ"
-#: How much longer a word gets by one change, and how much further the letters behind it move.
-SHIFTS = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]
 
 
 def letter_runs(text: Column, least: int = 1) -> Column:
@@ -52,10 +51,9 @@ def _grams(ranks: dict[str, int]):
                 found = sorted((ranks[word[i : i + 2]], i) for i in range(len(word) - 1))
                 first, last = sorted(found[:3], key=lambda g: g[1]), found[2][0]
                 chosen = {first[i] for i in pivots([p for _, p in first], [r for r, _ in first])}
-                for rank, place in found:
-                    if rank <= last:
-                        rows.append((word, n, len(word), last, rank, place, (rank, place) in chosen))
-            yield pd.DataFrame(rows, columns=["word", "n", "size", "last", "gram", "place", "pivot"])
+                letters = sum({1 << ord(letter) % 61 for letter in word})
+                rows += [(word, n, last, letters, place, (rank, place) in chosen) for rank, place in found if rank <= last]
+            yield pd.DataFrame(rows, columns=["word", "n", "last", "letters", "place", "pivot"])
 
     return cut
 
@@ -68,17 +66,21 @@ def near_words(words: DataFrame) -> DataFrame:
     order = sorted((r.n, r.gram) for r in pairs.groupBy("gram").agg(F.count("*").alias("n")).collect())
     ranks = {gram: i for i, (_, gram) in enumerate(order)}
     grams = stored(
-        words.mapInPandas(_grams(ranks), "word string, n long, size int, last int, gram int, place int, pivot boolean"),
-        "letter-pairs",
+        words.mapInPandas(_grams(ranks), "word string, n long, last int, letters long, place int, pivot boolean"), "letter-pairs"
     )
-    shifts = F.explode(F.array(*(F.struct(F.lit(s).alias("size"), F.lit(p).alias("place")) for s, p in SHIFTS)))
-    asking = grams.filter("pivot").select("word", "n", "last", "gram", "size", "place", shifts.alias("by"))
-    asking = asking.select(
-        "word", "n", "last", "gram", (F.col("size") + F.col("by.size")).alias("size"), (F.col("place") + F.col("by.place")).alias("place")
+    # the change lies behind the shared letter pair or before it, so all on its other side is equal
+    parts = F.explode(F.array(
+        F.concat(F.lit("<"), F.substring("word", F.lit(1), F.col("place") + 2)), F.concat(F.lit(">"), F.substring("word", F.col("place") + 1, F.length("word")))
+    ))
+    sizes = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda by: F.length("word") + by))
+    asking = grams.filter("pivot").select("word", "n", "last", "letters", parts.alias("part")).select("*", sizes.alias("size"))
+    other = grams.select(
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"),
+        F.col("letters").alias("near_letters"), F.length("word").alias("size"), parts.alias("part"),
     )
-    other = grams.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), "gram", "size", "place")
-    found = asking.join(other, ["gram", "size", "place"]).filter(
-        (F.col("last") <= F.col("near_last")) & (F.levenshtein("word", "near", 1) == 1)
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    found = asking.join(other, ["part", "size"]).filter(
+        (F.col("last") <= F.col("near_last")) & alike & (F.levenshtein("word", "near", 1) == 1)
     )
     found = found.select("word", "n", "near", "near_n")
     return found.unionAll(found.select("near", "near_n", "word", "n")).distinct()
