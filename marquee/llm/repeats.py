@@ -31,10 +31,10 @@ _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 _HALF, _PLACE = np.uint64(32), np.uint64((1 << 21) - 1)
 
 
-def passages(joined: bytes, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, size and anchor of every passage in texts written one after another; text ``i``
+def passages(joined: bytes, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, size, anchor and the anchor's place in every passage of texts written one after another; text ``i``
     ends at ``bounds[i]``. Passages cover all runs of ``length`` bytes, and none covers a bound."""
-    starts, sizes, anchors = [], [], []
+    starts, sizes, anchors, places = [], [], [], []
     for offset in range(0, len(joined) - length + 1, PIECE):
         part = joined[offset : offset + PIECE + length - 1]
         n = len(part) - ANCHOR + 1
@@ -59,18 +59,27 @@ def passages(joined: bytes, bounds: np.ndarray, length: int) -> tuple[np.ndarray
         starts.append(first + offset)
         sizes.append(runs + length - 1)
         anchors.append(hashes[place[first]])
-    return tuple(np.concatenate(found) if found else np.zeros(0, kind) for found, kind in ((starts, "int64"), (sizes, "int64"), (anchors, "uint64")))
+        places.append(place[first] - first)
+    joint = lambda found, kind: np.concatenate(found) if found else np.zeros(0, kind)
+    return joint(starts, "int64"), joint(sizes, "int64"), joint(anchors, "uint64"), joint(places, "int64")
 
 
 def _batch_passages(batch: pd.DataFrame, length: int) -> tuple:
-    """The joined texts of a batch, and for each passage its text's row, start, size and anchor."""
+    """The joined texts of a batch, their ends, and for each passage its text's row and what
+    :func:`passages` says."""
     joined, bounds = b"".join(map(bytes, batch["text"])), batch["text"].map(len).to_numpy("int64").cumsum()
-    starts, sizes, anchors = passages(joined, bounds, length)
-    return joined, bounds, np.searchsorted(bounds, starts, "right"), starts, sizes, anchors
+    found = passages(joined, bounds, length)
+    return joined, bounds, np.searchsorted(bounds, found[0], "right"), *found
 
 
-def _mark(anchors: np.ndarray) -> np.ndarray:
-    return (anchors % np.uint64(MARKS)).astype("int64")
+def _number(anchors: np.ndarray) -> np.ndarray:
+    """31 bits of an anchor."""
+    return (anchors >> np.uint64(33)).astype("int64")
+
+
+def _marks(number):
+    """The two marks of an anchor's number, an array or a column."""
+    return number % MARKS, number * 0x5851F42D % 0x7FFFFFFF % MARKS
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> np.ndarray:
@@ -79,13 +88,14 @@ def _shared_anchors(texts: DataFrame, length: int) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            _, _, rows, _, _, anchors = _batch_passages(batch, length)
-            marks = np.unique(_mark(anchors) * (len(batch) + 1) + rows) // (len(batch) + 1)
-            marks, docs = np.unique(marks, return_counts=True)
-            yield pd.DataFrame({"mark": marks, "docs": np.minimum(docs, 2)})
-
-    shared = texts.mapInPandas(count, "mark int, docs int").groupBy("mark").agg(F.sum("docs").alias("docs")).filter("docs > 1")
-    part = F.bitmap_construct_agg(F.col("mark").cast("long") % 32768).alias("bits")
+            _, _, rows, _, _, anchors, _ = _batch_passages(batch, length)
+            numbers = np.unique(_number(anchors) * (len(batch) + 1) + rows) // (len(batch) + 1)
+            numbers, docs = np.unique(numbers, return_counts=True)
+            yield pd.DataFrame({"number": numbers, "docs": np.minimum(docs, 2)})
+
+    shared = texts.mapInPandas(count, "number int, docs int").groupBy("number").agg(F.sum("docs").alias("docs")).filter("docs > 1")
+    shared = shared.select(F.explode(F.array(*_marks(F.col("number").cast("long")))).alias("mark"))
+    part = F.bitmap_construct_agg(F.col("mark") % 32768).alias("bits")
     bits = np.zeros(MARKS // 8, "uint8")
     for r in shared.groupBy(F.floor(F.col("mark") / 32768).alias("part")).agg(part).toLocalIterator():
         bits[r.part * 4096 : (r.part + 1) * 4096] = np.frombuffer(r.bits, "uint8")
@@ -94,28 +104,35 @@ def _shared_anchors(texts: DataFrame, length: int) -> np.ndarray:
 
 def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
     """``anchor, passage, places``: passages with shared anchors, equal ones of a batch in one row.
-    ``places`` holds pairs of document id and start."""
+    ``passage`` holds the place of the anchor and the bytes around it (see :func:`_whole`),
+    ``places`` pairs of document id and start."""
     shared = texts.sparkSession.sparkContext.broadcast(_shared_anchors(texts, length))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = shared.value
         for batch in batches:
-            joined, bounds, rows, starts, sizes, anchors = _batch_passages(batch, length)
-            marks = _mark(anchors)
-            kept = (bits[marks >> 3] >> (marks & 7).astype("uint8") & 1).astype(bool)
-            rows, starts, sizes, anchors = rows[kept], starts[kept], sizes[kept], anchors[kept].view("int64")
+            joined, bounds, *found = _batch_passages(batch, length)
+            one, two = (bits[m >> 3] >> (m & 7).astype("uint8") & 1 for m in _marks(_number(found[3])))
+            rows, starts, sizes, anchors, inner = (part[(one & two).astype(bool)] for part in found)
             found = [joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
             codes, distinct = pd.factorize(np.array(found, object))
             order = np.argsort(codes, kind="stable")
             first = np.searchsorted(codes[order], np.arange(len(distinct)))
+            around = [bytes((i,)) + p[:i] + p[i + ANCHOR :] for p, i in zip(distinct, inner[order][first].tolist())]
             texts_start = np.concatenate([[0], bounds])[rows]
             places = np.stack([batch["doc_id"].to_numpy("int64")[rows], starts - texts_start], axis=1)[order]
             packed = [places[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])]
-            yield pd.DataFrame({"anchor": anchors[order][first], "passage": distinct, "places": packed})
+            yield pd.DataFrame({"anchor": anchors.view("int64")[order][first], "passage": around, "places": packed})
 
     return texts.mapInPandas(cut, "anchor long, passage binary, places binary")
 
 
+def _whole(passage: bytes, anchor: int) -> bytes:
+    """A passage in which the anchor's hash, as 24 hexadecimal digits, stands for the anchor."""
+    place = passage[0] + 1
+    return passage[1:place] + b"%024x" % (anchor % (1 << 64)) + passage[place:]
+
+
 class RunLengthIndex:
     """A run-length compressed Burrows-Wheeler transform of byte strings, each from one document.
 
@@ -243,12 +260,13 @@ def _single_runs(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 def repeated_parts(docs: DataFrame, length: int = 50, most: int = MOST) -> DataFrame:
     """``doc_id, start, size`` of parts that together cover every run of ``length`` bytes which a
     document with a smaller id has too; parts may overlap. Places count bytes of UTF-8."""
-    if length < 32:
-        raise ValueError("passages need 32 bytes at least")
+    if not 32 <= length <= 250:
+        raise ValueError("length must be between 32 and 250 bytes")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, large in _by_anchor(batches, most):
             if len(rows):
+                rows = rows.assign(passage=[_whole(p, a) for p, a in zip(rows["passage"], rows["anchor"])])
                 found = _single_runs(rows, length) if large else _repeated(rows, length).assign(run=None)
                 yield found
 

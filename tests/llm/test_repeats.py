@@ -60,6 +60,6 @@ def test_odd_rows(spark):
 def test_passages_of_a_long_text_meet_at_piece_borders():
     random.seed(6)
     text = random.randbytes(repeats.PIECE + 5000).replace(b"\xff", b"a")
-    starts, sizes, _ = repeats.passages(text, np.array([len(text)]), 50)
+    starts, sizes, *_ = repeats.passages(text, np.array([len(text)]), 50)
     covered = [i for start, size in zip(starts.tolist(), sizes.tolist()) for i in range(start, start + size - 49)]
     assert covered == list(range(len(text) - 49))
