@@ -111,17 +111,21 @@ def count_comments(posts: DataFrame, titles: DataFrame, by: list[str]) -> DataFr
     return counts.join(titles.select("kind", "title_id"), ["kind", "title_id"], "left_semi").select(*by, "comments")
 
 
-def append_comments(posts: DataFrame, titles: DataFrame, log: DataFrame | None = None) -> AppendResult:
+def append_comments(posts: DataFrame, titles: DataFrame, log: DataFrame | None = None,
+                    refused: DataFrame | None = None) -> AppendResult:
     """Turn posts into numbered comments.
 
     Submissions already in ``log`` add nothing, so appending the same posts
     twice is a no-op; new comment ids continue after the log's largest id per
-    kind. Rejected posts come back with their flags and reason.
+    kind. Submissions in ``refused`` were turned down before and stay so, whatever a
+    later copy says. Rejected posts come back with their flags and reason.
     """
     raw = posts
     posts = first_received(posts)
     if log is not None:
         posts = posts.join(log.select("submission_id"), "submission_id", "left_anti")
+    if refused is not None:
+        posts = posts.join(refused.select("submission_id"), "submission_id", "left_anti")
     checked = check_posts(posts, titles)
     accepted = checked.filter(F.col("reason").isNull())
     rejected = checked.filter(F.col("reason").isNotNull()).select(
@@ -131,6 +135,39 @@ def append_comments(posts: DataFrame, titles: DataFrame, log: DataFrame | None =
     return AppendResult(number_comments(accepted, start, sample_from=raw), rejected)
 
 
+@dataclass(frozen=True)
+class ChangeResult:
+    """Comments after their changes, and refused changes with a reason."""
+
+    comments: DataFrame
+    refused: DataFrame
+
+
+def apply_changes(comments: DataFrame, changes: DataFrame) -> ChangeResult:
+    """Apply edits and deletions to stored comments.
+
+    A deletion is final, so one is enough whenever it happened. Of a comment's edits the last by
+    ``changed_at, change_id`` counts; it replaces the body as given, null included. The order of
+    arrival plays no part, repeated rows of a change count once, and applying the same changes
+    again alters nothing. Changes are reduced to one row per comment before they meet the comments."""
+    changes = changes.dropDuplicates(["change_id"])
+    too_long = (F.col("action") == "edit") & F.coalesce(C.code_points("body") > C.COMMENT_BODY_MAX, F.lit(False))
+    fault = F.when(~F.coalesce(F.col("action").isin("edit", "delete"), F.lit(False)), F.lit("unknown action")).when(
+        too_long, F.lit(f"body over {C.COMMENT_BODY_MAX} characters")
+    )
+    checked = changes.withColumn("reason", fault)
+    good = checked.filter("reason is null")
+    unknown = good.drop("reason").join(comments.select("kind", "comment_id"), ["kind", "comment_id"], "left_anti")
+    refused = checked.filter("reason is not null").unionByName(unknown.withColumn("reason", F.lit("unknown comment")))
+    edited = F.when(F.col("action") == "edit", F.struct("changed_at", "change_id"))
+    last = good.groupBy("kind", "comment_id").agg(
+        F.max_by(F.struct("body"), edited).alias("edit"), F.max(F.col("action") == "delete").alias("deleted")
+    )
+    left = comments.join(last, ["kind", "comment_id"], "left").filter(~F.coalesce("deleted", F.lit(False)))
+    body = F.when(F.col("edit").isNotNull(), F.col("edit.body")).otherwise(F.col("body"))
+    return ChangeResult(left.withColumn("body", body).select(*comments.columns), refused)
+
+
 def comment_thread(log: DataFrame, kind: str, ids: Ids = None) -> DataFrame:
     """Comments shown under each title of ``kind``: name, date text and body as stored."""
     rows = only_ids(log.filter(F.col("kind") == kind), ids)

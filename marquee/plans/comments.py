@@ -12,7 +12,7 @@ from marquee.functions import columns as C
 from marquee.operators import comments as M
 from marquee.session import scratch_location
 from marquee.sources.catalog_store import CatalogStore
-from marquee.sources.tables import read_catalog, read_raw, table_path
+from marquee.sources.tables import read_catalog, read_raw
 
 #: Arrival time that splits the two batches of the incremental append.
 SECOND_BATCH_FROM = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -114,12 +114,13 @@ def append_comments(spark: SparkSession, location: str, target: str | None = Non
 
 def append_posts(store: CatalogStore, posts: DataFrame, titles: DataFrame, batch: int | None = None) -> DataFrame:
     """Append one batch of posts to the store's comment log; returns the rows
-    added. Rejected posts not seen before go to the ``comment_rejects`` side table."""
+    added. Rejected posts go to the ``comment_rejects`` side table, and no later copy of
+    them is accepted."""
     log = store.added("comments")
-    result = M.append_comments(posts, titles, log)
-    added = store.append("comments", result.accepted)
     seen = store.read_side("comment_rejects", _REJECT_SCHEMA).select("submission_id")
-    rejects = result.rejected.join(seen, "submission_id", "left_anti")
+    result = M.append_comments(posts, titles, log, seen)
+    added = store.append("comments", result.accepted)
+    rejects = result.rejected
     if batch is not None:
         rejects = rejects.withColumn("batch", F.lit(batch))
         added = added.withColumn("batch", F.lit(batch))
@@ -193,12 +194,40 @@ SELECT kind, title_id, comment_id, name, strftime(posted_on, '%-m/%-d/%Y') AS po
 def stored_comments(spark: SparkSession, location: str, titles: DataFrame | None = None) -> DataFrame:
     """Comments shown under the given titles (``kind, title_id``; all by default), read from
     the stored comment table."""
-    stored = spark.read.parquet(table_path(location, "catalog_comments"))
+    stored = CatalogStore(spark, location).added("stored_comments")
     if titles is not None:
         stored = stored.join(titles.select("kind", "title_id").distinct(), ["kind", "title_id"], "left_semi")
     return stored.select("kind", "title_id", "comment_id", "name", C.date_text("posted_on").alias("posted_text"), "body")
 
 
+APPLY_COMMENT_CHANGES_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (change_id) * FROM comment_changes
+  WHERE action = 'delete' OR (action = 'edit' AND coalesce(length(body), 0) <= 1000)
+),
+e AS (
+  SELECT kind, comment_id, body AS new_body, true AS edited FROM c WHERE action = 'edit'
+  QUALIFY row_number() OVER (PARTITION BY kind, comment_id ORDER BY changed_at DESC, change_id DESC) = 1
+)
+SELECT s.kind, s.comment_id, s.title_id, s.name, CASE WHEN edited THEN new_body ELSE s.body END AS body, s.posted_on
+FROM catalog_comments s LEFT JOIN e USING (kind, comment_id)
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.action = 'delete' AND c.kind = s.kind AND c.comment_id = s.comment_id)
+"""
+
+
+def apply_comment_changes(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Apply visitors' edits and deletions to the stored comments.
+
+    The changed table is written to ``target``, which may be ``location`` itself; refused changes go
+    to its ``refused_changes`` side table with a reason. Returns the comments that remain."""
+    stored = CatalogStore(spark, location).added("stored_comments")
+    result = M.apply_changes(stored, read_raw(spark, location, "comment_changes"))
+    store = CatalogStore(spark, target or scratch_location(spark, "catalog"))
+    store.replace({"stored_comments": result.comments})
+    store.write_side("refused_changes", result.refused)
+    return store.added("stored_comments")
+
+
 def movie_comments(spark: SparkSession, location: str, ids=None) -> DataFrame:
     """Comments under each movie, from the log of all posts."""
     return M.comment_thread(comment_log(spark, location), "movie", ids)

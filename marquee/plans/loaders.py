@@ -25,7 +25,7 @@ from marquee.session import scratch_location
 from marquee.plans import ingest as SQL
 from marquee.sources import documents as docs
 from marquee import schemas
-from marquee.sources.catalog_store import CatalogStore, new_load_id, row_counts
+from marquee.sources.catalog_store import CatalogStore, row_counts, written
 from marquee.sources.tables import read_raw
 
 AS_OF = dt.date(2024, 1, 31)
@@ -181,7 +181,7 @@ def load_titles(spark: SparkSession, location: str, kind: str, target: str | Non
     else:
         series_docs = read_raw(spark, location, "series_docs").join(listed, "id", "left_semi")
         rows = I.build_series(series_docs, assets, as_of, image_base).withColumn("runtime_min", F.lit(None).cast("int"))
-    checked = Q.validate_titles(rows)
+    checked = written(Q.validate_titles(rows), "checked-titles")
     _reject(store, "titles", checked.filter(~F.col("accepted")), ["title_id"])
     return store.append("titles", checked.filter(F.col("accepted")))
 
@@ -278,9 +278,10 @@ def load_cast_links(spark: SparkSession, location: str, kind: str, target: str |
     first = named.groupBy("kind", "title_id", "person_id").agg(
         F.min_by("name", "position").alias("name"), F.min("position").cast("int").alias("billing")
     )
-    titles = store.read("titles").filter(F.col("kind") == kind).select("kind", "title_id")
-    links = first.join(titles, ["kind", "title_id"], "left_semi")
-    unknown = first.join(titles, ["kind", "title_id"], "left_anti").withColumn("reason", F.lit("unknown title"))
+    titles = store.read("titles").filter(F.col("kind") == kind).select("title_id", F.lit(True).alias("known")).distinct()
+    first = written(first.join(titles, "title_id", "left"), "cast-links")
+    links = first.filter("known")
+    unknown = first.filter("known is null").withColumn("reason", F.lit("unknown title"))
     _reject(store, "title_cast", unknown, ["title_id", "person_id"])
     actors = store.read("people").filter((F.col("kind") == kind) & (F.col("role") == "actor")).select("kind", "person_id")
     missing = links.join(actors, ["kind", "person_id"], "left_anti").groupBy("kind", "person_id").agg(
@@ -378,17 +379,12 @@ def stage_landing(spark: SparkSession, location: str, folder: str, image_base: s
     return folder
 
 
-def load_full_catalog(spark: SparkSession, location: str, target: str | None = None, as_of: dt.date = AS_OF,
-                      n: int | None = None) -> DataFrame:
-    """Load every catalog table from the landed documents in key order:
-    genres, directors and creators, actors, titles, genre links, cast links.
-    The landing is staged first (:func:`stage_landing`, in a new folder below
-    the target for each run). Every step appends only new keys and rejects
-    orphans, so the whole load is safe to rerun after a stop. Returns
-    ``table_name, kind, row_count``: rows added by this store (base rows
-    excluded)."""
-    store = open_store(spark, location, target)
-    landing = stage_landing(spark, location, f"{store.location}/_staged/{new_load_id()}")
+#: The tables that loaders fill.
+LOADED = ("titles", "title_genres", "title_cast", "people", "genres")
+
+
+def _load_all(spark: SparkSession, location: str, store: CatalogStore, as_of: dt.date, n: int | None) -> None:
+    landing = stage_landing(spark, location, scratch_location(spark, "landing"))
     load_genre_vocabulary(spark, landing, store=store)
     for kind in ("movie", "tv"):
         load_leads(spark, landing, kind, n=n, store=store)
@@ -398,5 +394,67 @@ def load_full_catalog(spark: SparkSession, location: str, target: str | None = N
     for kind in ("movie", "tv"):
         load_genre_links(spark, landing, kind, n=n, store=store)
         load_cast_links(spark, landing, kind, store=store)
-    names = ["titles", "title_genres", "title_cast", "people", "genres"]
-    return row_counts({name: store.added(name) for name in names})
+
+
+def load_full_catalog(spark: SparkSession, location: str, target: str | None = None, as_of: dt.date = AS_OF,
+                      n: int | None = None) -> DataFrame:
+    """Load every catalog table from the landed documents in key order:
+    genres, directors and creators, actors, titles, genre links, cast links.
+    The landing is staged first (:func:`stage_landing`, in a new scratch folder). Every step appends only new keys and rejects
+    orphans, so the whole load is safe to rerun after a stop. Returns
+    ``table_name, kind, row_count``: rows added by this store (base rows
+    excluded)."""
+    store = open_store(spark, location, target)
+    _load_all(spark, location, store, as_of, n)
+    return row_counts({name: store.added(name) for name in LOADED})
+
+
+_NEW_TITLES_SQL = f"""
+SELECT * FROM (
+  SELECT kind, title_id, title, category, lead_id, poster, background, release_date, rating, overview, runtime_min
+  FROM ({SQL.BUILD_MOVIES_SQL})
+  UNION ALL
+  SELECT kind, title_id, title, category, lead_id, poster, background, release_date, rating, overview, NULL
+  FROM ({SQL.BUILD_SERIES_SQL})
+) WHERE ({SQL.REASON_SQL}) IS NULL AND (kind, title_id) IN (SELECT (kind, title_id) FROM ({SQL.READ_LISTING_SQL}))
+"""
+
+RELOAD_CATALOG_SQL = f"""
+WITH t AS ({_NEW_TITLES_SQL}),
+g AS (
+  SELECT kind, title_id, count(*) AS n FROM ({SQL.BUILD_TITLE_GENRES_SQL}) l
+  WHERE (kind, genre_name) IN (SELECT (kind, genre_name) FROM ({LOAD_GENRE_VOCABULARY_SQL})) GROUP BY ALL
+),
+a AS (SELECT kind, title_id, count(*) AS n FROM ({SQL.BUILD_TITLE_CAST_SQL}) GROUP BY ALL)
+SELECT t.kind, t.title_id, t.title, t.category, p.name AS lead_name,
+       coalesce(g.n, 0) AS genres, coalesce(a.n, 0) AS actors
+FROM t LEFT JOIN ({SQL.READ_PERSON_DOCS_SQL}) p ON p.person_id = t.lead_id
+LEFT JOIN g USING (kind, title_id) LEFT JOIN a USING (kind, title_id)
+"""
+
+
+def reload_catalog(spark: SparkSession, location: str, target: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Start the catalog at ``target`` afresh: its titles, people, genres and links are emptied and
+    loaded again from the documents at ``location``.
+
+    Everything is loaded into new tables first, and readers switch to them together at the end, so
+    a stopped reload leaves the old catalog whole. Rejected rows are kept with a reason. Comments
+    stay. Returns one row per title: ``kind, title_id, title, category, lead_name``, and the
+    numbers of its ``genres`` and ``actors``."""
+    store = CatalogStore(spark, target or scratch_location(spark, "catalog"))
+    new = store.draft(LOADED)
+    _load_all(spark, location, new, as_of, None)
+    store.publish(new)
+    role = F.when(F.col("kind") == "movie", F.lit(LEAD_ROLE["movie"])).otherwise(F.lit(LEAD_ROLE["tv"]))
+    leads = store.added("people").filter(F.col("role") == role).select(
+        "kind", F.col("person_id").alias("lead_id"), F.col("name").alias("lead_name")
+    )
+    count = lambda table, name: store.added(table).groupBy("kind", "title_id").agg(F.count(F.lit(1)).alias(name))
+    titles = store.added("titles").select("kind", "title_id", "title", "category", "lead_id")
+    rows = titles.join(leads, ["kind", "lead_id"], "left")
+    for table, name in (("title_genres", "genres"), ("title_cast", "actors")):
+        rows = rows.join(count(table, name), ["kind", "title_id"], "left")
+    return rows.select(
+        "kind", "title_id", "title", "category", "lead_name",
+        F.coalesce("genres", F.lit(0)).alias("genres"), F.coalesce("actors", F.lit(0)).alias("actors"),
+    )

@@ -196,6 +196,30 @@ COMMENTS = T.StructType(
     ]
 )
 
+#: Comments stored before posts were numbered here.
+STORED_COMMENTS = T.StructType([f for f in COMMENTS.fields if f.name != "submission_id"])
+
+COMMENT_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("comment_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
+
+#: Downloaded detail documents as text, one file a row.
+RAW_DOCUMENTS = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("document", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
 #: Landed document tables and their schemas, by table name.
 RAW_TABLES = {
     "listing_pages": LISTING_PAGES,
@@ -206,6 +230,8 @@ RAW_TABLES = {
     "image_assets": IMAGE_ASSETS,
     "genre_lists": GENRE_LISTS,
     "comment_posts": COMMENT_POSTS,
+    "comment_changes": COMMENT_CHANGES,
+    "raw_documents": RAW_DOCUMENTS,
 }
 
 #: Stored catalog tables, their schemas and primary keys.

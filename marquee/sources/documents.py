@@ -28,6 +28,13 @@ def earliest_versions(docs: DataFrame, key: list[str], order: str = "fetched_at"
     return picked.select(*key, "_doc.*", "versions")
 
 
+def latest_versions(docs: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key``: the version fetched last, ties broken as in :func:`earliest_versions`."""
+    rest = [c for c in docs.columns if c not in key]
+    picked = docs.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct("fetched_at", F.xxhash64(*rest))).alias("_doc"))
+    return picked.select(*key, "_doc.*").select(*docs.columns)
+
+
 def current_movie_docs(movie_docs: DataFrame) -> DataFrame:
     """The earliest fetch of each movie document."""
     return earliest_versions(movie_docs, ["id"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +70,18 @@ def read_image_folder(spark: SparkSession, folder: str, base: str, pattern: str
     return files.select(F.concat(F.lit(base), relative).alias("url"), "content")
 
 
+def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloaded JSON files under ``folder``, one a row, as ``file_id, kind, document, fetched_at``.
+
+    The folder that holds a file names its kind ('movie' or 'tv'); ``file_id`` is a hash of its path
+    and ``fetched_at`` its time of change. Spark's file listing skips zero-byte files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(
+        F.xxhash64("path").alias("file_id"), F.regexp_extract("path", "/([^/]+)/[^/]+$", 1).alias("kind"),
+        F.col("content").cast("string").alias("document"), F.col("modificationTime").alias("fetched_at"),
+    )
+
+
 #: File names of the stored catalog tables inside a catalog location.
 CATALOG_FILES = {
     "titles": "catalog_titles",
@@ -78,8 +91,8 @@ CATALOG_FILES = {
 }
 
 
-#: Part of the name of a load that replaces all earlier ones.
-REPLACES = "-all-"
+#: Table of a catalog's versions; each row names the folders of tables that were replaced.
+VERSIONS = "catalog_versions"
 
 
 @dataclass(frozen=True)
@@ -95,14 +108,15 @@ class Catalog:
         return getattr(self, name)
 
 
-def current_rows(df: DataFrame) -> DataFrame:
-    """Rows of the newest load that replaced its table, and of all loads since. A table that is
-    not kept in ``load=`` folders, or was never replaced, is current as a whole."""
-    if "load" not in df.columns:
-        return df
-    # a literal, as Spark takes two reads of a path for the same plan even if a load came between
-    newest = df.filter(F.col("load").contains(REPLACES)).agg(F.max("load")).first()[0]
-    return df.filter(F.col("load") >= newest) if newest else df
+def current_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """Folder names of the catalog's tables in its newest version. A table that was never replaced
+    isn't among them; it lies under its own name."""
+    try:
+        versions = spark.read.schema("version string, folders map<string, string>").parquet(table_path(location, VERSIONS))
+    except AnalysisException:
+        return {}
+    newest = versions.agg(F.max_by("folders", "version")).first()[0]
+    return dict(newest or {})
 
 
 def read_catalog(spark: SparkSession, location: str) -> Catalog:
@@ -111,8 +125,8 @@ def read_catalog(spark: SparkSession, location: str) -> Catalog:
     The files may be flat or split into ``kind=`` folders (as written by
     :func:`marquee.sources.catalog_store.write_catalog`); both read the same.
     """
-    frames = {}
+    frames, folders = {}, current_folders(spark, location)
     for name, (schema, _key) in schemas.CATALOG_TABLES.items():
-        df = spark.read.schema(schema).parquet(table_path(location, CATALOG_FILES[name]))
-        frames[name] = current_rows(df).select(*schema.fieldNames())
+        df = spark.read.schema(schema).parquet(table_path(location, folders.get(name, CATALOG_FILES[name])))
+        frames[name] = df.select(*schema.fieldNames())
     return Catalog(**frames)

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "listing_pages", "movie_docs", "series_docs", "credit_docs", "person_docs", "image_assets", "genre_lists",
     "comment_posts", "catalog_titles", "catalog_title_genres", "catalog_title_cast", "catalog_people", "catalog_comments",
+    "comment_changes", "raw_documents",
 ]
 
 

@@ -10,7 +10,6 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from marquee import schemas
 from marquee.operators import comments as M
@@ -279,8 +278,8 @@ def test_replacing_a_catalog_with_its_own_rows_keeps_them(spark, sf001, tmp_path
     assert sorted(r.title_id for r in changed.collect()) == before
     now = read_catalog_titles(spark, home)
     assert sorted(r.title_id for r in now.collect()) == before and now.filter("category = 'latest'").isEmpty()
-    with pytest.raises(ValueError):
-        write_catalog(spark, {"titles": now.limit(0)}, home)
+    write_catalog(spark, {"titles": now.limit(0)}, home)
+    assert read_catalog_titles(spark, home).isEmpty() and not read_catalog(spark, home).people.isEmpty()
 
 
 def read_catalog_titles(spark, location):
