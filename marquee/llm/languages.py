@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import documents, fold
+from marquee.llm.tables import documents, fold, stored
 
 UNKNOWN = "und"
 LABEL = "lang string, score double, spans array<struct<lang string, start int, end int>>"
@@ -63,15 +63,14 @@ class LanguageModel:
 
 
 def _labelled_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        labelled.filter("lang is not null and text is not null")
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= per_language)
-        .select("doc_id")
-        .distinct()
-    )
+    """Documents with the least hashes of each language. They are picked within slices first, so
+    no task ranks a whole language, and are few enough to be sent to all tasks: texts stay in place."""
+    known = labelled.filter("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    picked = known.withColumn("slice", F.pmod("hash", F.lit(64)))
+    for part in (["lang", "slice"], ["lang"]):
+        order = Window.partitionBy(*part).orderBy("hash", "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    picked = F.broadcast(picked.select("doc_id").distinct())
     return labelled.select("doc_id", "lang", "text").filter("lang is not null").join(picked, "doc_id", "left_semi")
 
 
@@ -85,6 +84,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, max_grams: int
         .groupBy("lang", F.lower("word").alias("word"))
         .count()
     )
+    words = stored(words, "language-words")
     marked = F.concat(F.lit("_"), "word", F.lit("_"))
     grams = F.transform(F.sequence(F.lit(1), F.length(marked) - 2), lambda i: F.substring(marked, i, F.lit(3)))
     counted = (

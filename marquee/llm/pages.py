@@ -57,6 +57,9 @@ def _lines(pieces: list) -> list[str]:
     for piece in pieces:
         if isinstance(piece, str):
             inline.append(piece)
+        elif piece is None and not "".join(inline).strip(" \t\n\r\f"):
+            inline.clear()
+            gap += 1  # a break on an empty line leaves that line
         else:
             end_line()
             if isinstance(piece, list):
@@ -67,6 +70,20 @@ def _lines(pieces: list) -> list[str]:
     return lines
 
 
+def _lines_as_typed(pieces: list) -> list[str]:
+    """Lay out the same pieces with all white space kept; blocks start and end lines."""
+    lines = [""]
+    for piece in pieces:
+        if isinstance(piece, str):
+            first, *more = piece.split("\n")
+            lines[-1] += first
+            lines += more
+        elif piece is not None:
+            lines[-1:] = [line for line in lines[-1:] if line] + (piece if isinstance(piece, list) else []) + [""]
+    filled = [i for i, line in enumerate(lines) if line]
+    return lines[filled[0] : filled[-1] + 1] if filled else []
+
+
 def _table(rows: list[list[list[str]]]) -> list[str]:
     """Rows of cells, each a list of lines, as aligned columns."""
     width: dict[int, int] = {}
@@ -90,6 +107,10 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[dict] = [{"tag": "", "hidden": False, "pieces": [], "pre": False, "gap": None}]
+        self.places: dict[str, list[int]] = {}  # of each tag's open elements
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)  # HTML knows none
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in IMPLIED_ENDS:
@@ -105,7 +126,7 @@ class _Page(HTMLParser):
                 if tag == "br" and top["pre"]:
                     top["pieces"].append("\n")
             return
-        inner = tag in ("ul", "ol") and any("next" in e for e in self.open)  # a list in a list stands close
+        inner = tag in ("ul", "ol") and self._innermost("ul", "ol") > 0  # a list in a list stands close
         gap = 0 if inner else BLOCKS.get(tag)
         if gap is not None and not hidden:
             top["pieces"].append(gap)
@@ -114,7 +135,7 @@ class _Page(HTMLParser):
         if tag in ("ul", "ol"):
             element["next"] = _number(given.get("start"), 1) if tag == "ol" else None
         elif tag == "li":
-            listed = next((e for e in reversed(self.open) if "next" in e), {})
+            listed = self.open[self._innermost("ul", "ol")]
             if listed.get("next") is None:
                 element["mark"] = "- "
             else:
@@ -126,6 +147,7 @@ class _Page(HTMLParser):
             element["span"] = min(max(_number(given.get("colspan"), 1), 1), 1000)
             if tag == "tr" and (table := self._table()):
                 table["rows"].append([])
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -140,28 +162,30 @@ class _Page(HTMLParser):
         if not top["hidden"]:
             top["pieces"].append(data)
 
+    def _innermost(self, *tags: str) -> int:
+        """Place of the innermost open element of these tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
     def _table(self) -> dict | None:
-        return next((e for e in reversed(self.open) if e["tag"] == "table"), None)
+        place = self._innermost("table")
+        return self.open[place] if place else None
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags`` with all that it holds, unless an element
         of ``within`` lies between."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k]["tag"] in tags:
-                while len(self.open) > k:
-                    self._close()
-                return
-            if self.open[k]["tag"] in within:
-                return
+        place = self._innermost(*tags)
+        if place and place >= self._innermost(*within):
+            while len(self.open) > place:
+                self._close()
 
     def _close(self) -> None:
         element, top = self.open.pop(), self.open[-1]
         tag = element["tag"]
+        self.places[tag].pop()
         if element["hidden"]:
             return
         if tag in self.OWN:
-            text = "".join(p for p in element["pieces"] if isinstance(p, str)) if tag == "pre" else ""
-            lines = text.strip("\n").split("\n") if tag == "pre" else _lines(element["pieces"])
+            lines = _lines_as_typed(element["pieces"]) if element["pre"] else _lines(element["pieces"])
             if tag == "li":
                 mark = element["mark"]
                 lines = [(" " * len(mark) if i else mark) + line if line else line for i, line in enumerate(lines)]
@@ -190,7 +214,10 @@ def _number(text: str | None, otherwise: int) -> int:
 
 
 def render(html: str | None) -> str | None:
-    """All visible text of a page; null stays null, and a page without text gives an empty one."""
+    """All visible text of a page; null stays null, and a page without text gives an empty one.
+
+    Any text is accepted as a page, however broken its markup. Time grows with its length, but for
+    deeply nested quotes and lists, whose lines are moved once a level."""
     if html is None:
         return None
     page = _Page()

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,6 +171,27 @@ def test_pages_show_what_a_browser_would():
     assert pages.render(None) is None and pages.render("") == "" and pages.render("<td>x</li></table>") == "x"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<pre>a<blockquote>kept</blockquote>b</pre>", "a\n  kept\nb"),
+    ("<pre><div>line1</div><div>line2</div></pre>", "line1\nline2"),
+    ("x<pre>\n  a\n\n   b<br>c  d\n</pre>y", "x\n\n  a\n\n   b\nc  d\n\ny"),
+    ("x<br><br>y<br>", "x\n\ny"), ("<div>a</div><br> <br>b", "a\n\n\nb"),
+    ("a<![foo[ bar ]]>b", "ab"), ("a<![CDATA[x]]>b", "ab"), ("a<!x>b<!>c", "abc"),
+])
+def test_page_text_keeps_lines_and_survives_markup(html, text):
+    assert pages.render(html) == text
+
+
+def test_any_markup_is_read_in_time():
+    random.seed(8)
+    parts = ["<", ">", "<!", "<![", "[", "]]>", "</", "<table>", "<td>", "</p>", "<pre>", "<ul><li>", "&#x110000;", "&amp", "--", "'", '"', "=", " ", "x", "<?", "<!--"]
+    for _ in range(3000):
+        pages.render("".join(random.choices(parts, k=random.randint(1, 12))))
+    start = time.perf_counter()
+    assert pages.render("<div><table><td>" + "<span>x" * 20_000 + "</b></div>" * 20_000) == "x" * 20_000
+    assert time.perf_counter() - start < 10
+
+
 def test_log_probabilities_sum_to_one_and_count_words(spark, odd):
     corpus = spark.createDataFrame([("a b a b c",), ("a b c",), (None,)], "text string")
     words = lm.word_counts(corpus)
