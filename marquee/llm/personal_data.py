@@ -9,6 +9,8 @@ Patterns that end with a high score mark values which no format gives away.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ OTHER = "secret"
 _VALUE = "[A-Za-z0-9@._+/=~-]"
 #: A word and up to six signs, then a run that patterns are learned from: not short, and with a digit early on.
 _IN_CONTEXT = rf"\p{{L}}{{1,20}}[^\p{{L}}\p{{N}}\n]{{1,6}}(?=[A-Za-z@._+/=~-]{{0,127}}+[0-9]){_VALUE}{{6,}}+"
-_CONTEXT = r"\p{L}{1,20}[^\p{L}\p{N}\n]{1,6}(?=[A-Za-z0-9@._+-]*[0-9])[A-Za-z0-9@._+-]{6,128}"
 _CONTEXT = r"^\p{L}{1,20}[^\p{L}\p{N}\n]{1,6}"
+#: Matches whose places are added up together.
+BLOCK = 200
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -58,13 +61,19 @@ def _of_kind(kind: str):
     return lambda span: span["kind"] == kind
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches with their places in characters: what lies between them, and their lengths,
-    add up to where each begins."""
+    add up to where each begins. They are added up in blocks, as every step copies what it has so far."""
     apart = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
     none = F.array().cast(f"array<{SPAN}>")
+    length = lambda piece: F.length(piece["gap"]) + F.coalesce(F.length(piece["value"]), F.lit(0))
 
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["gap"])
@@ -73,7 +82,20 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         found = F.when(piece["value"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span))
         return F.struct(F.coalesce(end, start).alias("at"), found.cast(f"array<{SPAN}>").alias("spans"))
 
-    return F.aggregate(apart, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def spans(pieces: Column, at: Column) -> Column:
+        return F.aggregate(pieces, F.struct(at.alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+
+    def joined(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda done, piece: done + length(piece)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda done, size: F.array_append(done, F.element_at(done, -1) + size))
+        return _with(starts, lambda starts: F.flatten(F.transform(blocks, lambda block, i: spans(block, F.get(starts, i)))))
+
+    def in_blocks(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+        blocks = _with(F.transform(firsts, lambda first: F.slice(pieces, first, BLOCK)), joined)
+        return F.when(F.size(pieces) <= BLOCK, spans(pieces, F.lit(0))).otherwise(blocks)
+
+    return _with(apart, in_blocks)
 
 
 def base_spans(text: Column) -> Column:
