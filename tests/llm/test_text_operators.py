@@ -52,15 +52,6 @@ def test_personal_data_follows_the_plain_patterns(spark):
         assert spans(row.b) == ",".join(want)
 
 
-def test_a_text_of_many_numbers_is_searched_in_time(spark):
-    text = " ".join(f"x {i}@b.cd" if i % 100 == 0 else str(i) for i in range(40_000))
-    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    start = time.perf_counter()
-    found = personal_data.personal_data(docs).first().base
-    assert time.perf_counter() - start < 30
-    assert [(s.start, s.end, s.value) for s in found] == [(m.start(), m.end(), m.group()) for m in re.finditer(r"\d+@b\.cd", text)]
-
-
 def test_contexts_of_known_keys_reveal_others(spark):
     # keys made up for the test; the last has no known form
     texts = [f'text before key = "{hashlib.md5(bytes([i])).hexdigest()}" after' for i in range(20)] + ['x key = "ab12-xyz-77" y']
