@@ -9,6 +9,8 @@ Patterns that end with a high score mark values which no format gives away.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ OTHER = "secret"
 _VALUE = "[A-Za-z0-9@._+/=~-]"
 #: A word and up to six signs, then a run that patterns are learned from: not short, and with a digit early on.
 _IN_CONTEXT = rf"\p{{L}}{{1,20}}[^\p{{L}}\p{{N}}\n]{{1,6}}(?=[A-Za-z@._+/=~-]{{0,127}}+[0-9]){_VALUE}{{6,}}+"
-_CONTEXT = r"\p{L}{1,20}[^\p{L}\p{N}\n]{1,6}(?=[A-Za-z0-9@._+-]*[0-9])[A-Za-z0-9@._+-]{6,128}"
 _CONTEXT = r"^\p{L}{1,20}[^\p{L}\p{N}\n]{1,6}"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -58,22 +59,66 @@ def _of_kind(kind: str):
     return lambda span: span["kind"] == kind
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """What the numbers before each one add up to, then the sum of all. As every step copies the
+    sums before it, long arrays are added up in blocks, about as many as each has numbers."""
+
+    def sums(of: Column) -> Column:
+        return F.aggregate(of, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+
+    size = F.greatest(F.ceil(F.sqrt(F.size(numbers))), F.lit(50)).cast("int")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), size)
+    blocks = F.transform(firsts, lambda first: sums(F.slice(numbers, first, size)))
+
+    def joined(blocks: Column) -> Column:
+        before = sums(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return _with(before, lambda before: F.flatten(F.transform(blocks, lambda block, i: F.transform(
+            F.slice(block, 1, F.size(block) - F.when(i < F.size(blocks) - 1, 1).otherwise(0)), lambda n: n + F.get(before, i)
+        ))))
+
+    return _with(blocks, joined)
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches with their places in characters: what lies between them, and their lengths,
     add up to where each begins."""
-    apart = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
-    )
-    none = F.array().cast(f"array<{SPAN}>")
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda m: F.length(m["gap"]) + F.coalesce(F.length(m["value"]), F.lit(0)))
+        ends = _with(lengths, _running_sums)
+        spans = F.transform(F.arrays_zip(found.alias("m"), F.slice(ends, 2, F.size(found)).alias("end")), lambda z: F.struct(
+            F.lit(kind).alias("kind"), (z["end"] - F.length(z["m"]["value"])).alias("start"), z["end"].alias("end"),
+            z["m"]["value"].alias("value"),
+        ))
+        # after the last match comes only the rest of the text
+        return F.slice(spans, 1, F.size(found) - 1)
+
+    return _with(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value")), placed)
+
+
+def _beside(spans: Column, length: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body`` of a function that finds those of ``spans`` which may overlap a given one.
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        found = F.when(piece["value"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span))
-        return F.struct(F.coalesce(end, start).alias("at"), found.cast(f"array<{SPAN}>").alias("spans"))
+    A text of ``length`` characters is cut into stretches, about as many as each holds spans, and
+    only the spans of the stretches that the given one touches are returned, so texts with many
+    spans needn't compare all with all."""
+    width = F.ceil((length + 1) / F.greatest(F.ceil(F.sqrt(F.size(spans))), F.lit(1))).cast("int")
+    of = lambda place, width: F.floor(place / width).cast("int")
 
-    return F.aggregate(apart, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def cut(width: Column) -> Column:
+        touches = lambda i: lambda s: (s["start"] < (i + 1) * width) & (i * width < s["end"])
+        stretches = F.transform(F.sequence(F.lit(0), of(length, width)), lambda i: F.filter(spans, touches(i)))
+        return _with(stretches, lambda stretches: body(lambda span: F.flatten(F.slice(
+            stretches, of(span["start"], width) + 1, of(span["end"] - 1, width) - of(span["start"], width) + 1
+        ))))
+
+    return _with(width, cut)
 
 
 def base_spans(text: Column) -> Column:
@@ -153,25 +198,36 @@ def personal_data(docs: DataFrame) -> DataFrame:
     A null or empty text has none. Learned spans that overlap a base one are left out, unless
     they are secrets that reach beyond it. Each row is searched for itself, repeated ones too."""
     text = F.coalesce("text", F.lit(""))
-    each = docs.select(base_spans(text).alias("base"), F.explode(_in_context(text)).alias("m"))
-    covered = F.filter("base", lambda s: (s["start"] < F.col("m.end")) & (F.col("m.start") < s["end"]))
-    known = F.when(F.size(covered) > 0, F.get(covered, F.lit(0))["kind"]).when(F.col("m.value").rlike(f"^{KEY_FORMAT}$"), OTHER)
+    overlap = lambda s, t: (s["start"] < t["end"]) & (t["start"] < s["end"])
+
+    def known(found: Column, beside: Callable[[Column], Column]) -> Column:
+        covered = lambda kind: F.exists(beside(found), lambda s: (s["kind"] == kind) & overlap(s, found))
+        of_base = F.coalesce(*(F.when(covered(kind), F.lit(kind)) for kind in KINDS))
+        return F.coalesce(of_base, F.when(found["value"].rlike(f"^{KEY_FORMAT}$"), F.lit(OTHER)))
+
+    def occurrences(base: Column) -> Column:
+        return _beside(base, F.length(text), lambda beside: F.transform(_in_context(text), lambda found: F.struct(
+            found["pattern"].alias("pattern"), found["value"].alias("value"), known(found, beside).alias("known")
+        )))
+
+    each = docs.select(F.explode(_with(base_spans(text), occurrences)).alias("m")).select("m.*")
     by_pattern: dict[str, list[str]] = {}
-    for r in learned_patterns(each.select("m.pattern", "m.value", known.alias("known"))).collect():
+    for r in learned_patterns(each).collect():
         by_pattern.setdefault(r.kind, []).append(r.pattern)
 
     none = F.array().cast(f"array<{SPAN}>")
     learned = F.concat(none, *(_after(text, kind, patterns) for kind, patterns in sorted(by_pattern.items())))
-    read = docs.withColumns({"text_key": F.xxhash64("text"), "base": base_spans(text), "_learned": learned})
+    read = docs.withColumns({"text_key": F.xxhash64("text"), "base": base_spans(text), "_learned": learned, "_length": F.length(text)})
     read = stored(read.drop("text"), "read-texts")
 
-    def is_new(span: Column) -> Column:
+    def is_new(span: Column, beside: Callable[[Column], Column]) -> Column:
         beyond = lambda s: (span["kind"] == OTHER) & ((span["start"] < s["start"]) | (s["end"] < span["end"]))
-        return F.forall("base", lambda s: (s["end"] <= span["start"]) | (span["end"] <= s["start"]) | beyond(s))
+        return F.forall(beside(span), lambda s: ~overlap(s, span) | beyond(s))
 
-    joined = read.withColumn("_all", F.concat("base", F.filter("_learned", is_new)))
+    new = _beside(F.col("base"), F.col("_length"), lambda beside: F.filter("_learned", lambda span: is_new(span, beside)))
+    joined = read.withColumn("_all", F.concat("base", F.when(F.size("_learned") > 0, new).otherwise(none)))
     by_kind = [F.array_sort(F.filter("_all", _of_kind(k))) for k in (*KINDS, OTHER)]
-    return joined.withColumn("spans", F.concat(*by_kind)).drop("_learned", "_all")
+    return joined.withColumn("spans", F.concat(*by_kind)).drop("_learned", "_length", "_all")
 
 
 def redacted(docs: DataFrame) -> DataFrame:

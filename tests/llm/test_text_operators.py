@@ -52,6 +52,17 @@ def test_personal_data_follows_the_plain_patterns(spark):
         assert spans(row.b) == ",".join(want)
 
 
+def test_places_in_a_text_of_very_many_matches(spark):
+    # addresses made up for the test
+    text = " ".join(f"mail: {i}@b.cd" if i % 2 else str(i) for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.perf_counter()
+    row = personal_data.personal_data(docs).first()
+    assert time.perf_counter() - start < 60
+    want = [(m.start(), m.end(), m.group()) for m in re.finditer(r"\d+@b\.cd", text)]
+    assert [(s.start, s.end, s.value) for s in row.base] == want and row.spans == row.base
+
+
 def test_contexts_of_known_keys_reveal_others(spark):
     # keys made up for the test; the last has no known form
     texts = [f'text before key = "{hashlib.md5(bytes([i])).hexdigest()}" after' for i in range(20)] + ['x key = "ab12-xyz-77" y']
