@@ -86,7 +86,7 @@ def _running_sums(numbers: Column) -> Column:
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches with their places in characters: what lies between them, and their lengths,
-    add up to where each begins."""
+    add up to where each begins. Texts without any, as most are, are read once only."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
     def placed(found: Column) -> Column:
@@ -99,7 +99,8 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         # after the last match comes only the rest of the text
         return F.slice(spans, 1, F.size(found) - 1)
 
-    return _with(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value")), placed)
+    found = _with(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value")), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _beside(spans: Column, length: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
