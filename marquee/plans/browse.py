@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import browse as B
+from marquee.session import scratch_location
+from marquee.sources import title_index as I
 from marquee.sources.tables import read_catalog
 
 
@@ -37,6 +39,15 @@ FROM catalog_titles WHERE kind = 'movie' AND lower(title) LIKE '%the%'
 QUALIFY rank <= 5
 """
 
+INDEXED_TITLE_SEARCH_SQL = SEARCH_MOVIE_TITLES_SQL
+
+TITLE_INDEX_SQL = """
+SELECT kind, unnest(list_distinct(flatten(
+         [[substring(lower(title), i, n) for i in range(1, greatest(length(lower(title)), 1) + 1)] for n in range(0, 4)]
+       ))) AS piece, title_id, title, release_date
+FROM catalog_titles WHERE title IS NOT NULL
+"""
+
 BATCH_TITLE_SEARCH_SQL = """
 WITH words AS (
   SELECT DISTINCT unnest(string_split(lower(title), ' ')) AS term FROM catalog_titles WHERE kind = 'movie'
@@ -80,6 +91,20 @@ def search_movie_titles(spark: SparkSession, location: str, term: str = "the", k
     return B.search_titles(read_catalog(spark, location).titles, term, k)
 
 
+def title_index(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Index the stored titles that the index at ``target`` lacks, for :func:`indexed_title_search`.
+    Run it after each load; a new index is made under the shared folder by default."""
+    return I.index_titles(read_catalog(spark, location).titles, target or scratch_location(spark, "title-index"))
+
+
+def indexed_title_search(spark: SparkSession, location: str, term: str = "the", k: int = 5,
+                         index: str | None = None) -> DataFrame:
+    """The search box answered from the title index at ``index``, reading only titles that share a
+    piece with the term. Without a path, the titles are indexed first."""
+    found = I.read_title_index(spark, index) if index else title_index(spark, location)
+    return B.search_titles(I.candidates(found, term), term, k)
+
+
 def batch_title_search(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
     """The search box for every word (four letters or more) used in stored movie titles."""
     titles = read_catalog(spark, location).titles
