@@ -143,6 +143,33 @@ def browse_page(df: DataFrame, page: int = 2, size: int = 12, order: tuple[str,
     return rows.select(F.col("position").cast("long"), "title_id", "title", "total_pages")
 
 
+def page_borders(df: DataFrame, size: int = 12) -> DataFrame:
+    """``page, first_id, last_id, first_position, total_pages``: which ids each page of a result in
+    id order holds, and the position of the first row with ``first_id``, which lies on an earlier
+    page if repeated rows of a title stand on both."""
+    ids = page_numbers(df.select("title_id"), size).groupBy("title_id").agg(
+        F.min("position").alias("first"), F.max("position").alias("last"), F.max("total_pages").alias("total_pages")
+    )
+    page = lambda position: F.ceil(F.col(position) / size).cast("long")
+    return ids.withColumn("page", F.explode(F.sequence(page("first"), page("last")))).groupBy("page").agg(
+        F.min("title_id").alias("first_id"), F.max("title_id").alias("last_id"),
+        F.min("first").alias("first_position"), F.max("total_pages").alias("total_pages"),
+    )
+
+
+def page_within(df: DataFrame, borders: DataFrame, page: int = 2, size: int = 12) -> DataFrame:
+    """The page that :func:`browse_page` finds, from the :func:`page_borders` of the same result.
+
+    The page's ids become a filter on the scans, so any page costs about as much as the first."""
+    border = borders.filter(F.col("page") == page).first()
+    first, last, start, total = (0, -1, 1, 0) if border is None else border[1:]
+    rows = df.filter(F.col("title_id").between(first, last)).select("title_id", "title")
+    # the window holds the titles of one page
+    rows = rows.withColumn("position", F.row_number().over(Window.orderBy("title_id")).cast("long") + (start - 1))
+    rows = rows.filter(F.col("position").between((page - 1) * size + 1, page * size))
+    return rows.select("position", "title_id", "title", F.lit(total).cast("long").alias("total_pages"))
+
+
 def listing_cards(df: DataFrame) -> DataFrame:
     """Display fields of browse cards: shortened title, first two genres and a
     'title year' label."""

@@ -68,6 +68,18 @@ SELECT CAST(position AS BIGINT) AS position, title_id, title, CAST(ceil(n.c / 12
 FROM p, n WHERE position > 12 AND position <= 24
 """
 
+BROWSE_STORED_PAGE_SQL = BROWSE_PAGE_SQL
+
+STORE_PAGE_BORDERS_SQL = f"""
+WITH p AS (SELECT title_id, row_number() OVER (ORDER BY title_id) AS position FROM ({_ALL_MOVIES_SQL}) b),
+i AS (SELECT title_id, min(position) AS first, max(position) AS last FROM p GROUP BY title_id),
+n AS (SELECT CAST(ceil(count(*) / 12) AS BIGINT) AS total_pages FROM p)
+SELECT page, min(title_id) AS first_id, max(title_id) AS last_id, min(first) AS first_position, total_pages
+FROM (SELECT unnest(range(1, total_pages + 1)) AS page, total_pages FROM n) t
+JOIN i ON first <= page * 12 AND last > (page - 1) * 12
+GROUP BY page, total_pages
+"""
+
 BROWSE_ALL_PAGES_SQL = f"""
 WITH b AS ({_ALL_MOVIES_SQL}),
 n AS (SELECT count(*) AS c FROM b),
@@ -133,6 +145,23 @@ def browse_page(spark: SparkSession, location: str, page: int = 2, size: int = 1
     return B.browse_page(B.browse(read_catalog(spark, location), "movie"), page, size)
 
 
+def store_page_borders(spark: SparkSession, location: str, size: int = 12, target: str | None = None) -> DataFrame:
+    """Write which ids each page of the unfiltered movie browse holds to ``target``, a new folder
+    (under the shared folder by default), for :func:`browse_stored_page`. Run it after each load."""
+    target = target or scratch_location(spark, "page-borders")
+    borders = B.page_borders(B.browse(read_catalog(spark, location), "movie"), size)
+    borders.repartitionByRange("page").sortWithinPartitions("page").write.parquet(target)
+    return spark.read.schema(borders.schema).parquet(target)
+
+
+def browse_stored_page(spark: SparkSession, location: str, page: int = 2, size: int = 12,
+                       borders: str | None = None) -> DataFrame:
+    """One page of the unfiltered movie browse, read by the borders stored at ``borders``. Without
+    a path, they are worked out first."""
+    found = spark.read.parquet(borders) if borders else store_page_borders(spark, location, size)
+    return B.page_within(B.browse(read_catalog(spark, location), "movie"), found, page, size)
+
+
 def browse_all_pages(spark: SparkSession, location: str, size: int = 12) -> DataFrame:
     """Page and slot of every movie in the unfiltered browse, for precomputed paging."""
     pages = B.page_numbers(B.browse(read_catalog(spark, location), "movie").select("title_id"), size)
