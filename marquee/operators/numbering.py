@@ -152,9 +152,12 @@ def running_offsets(
     bases = totals.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-    out = local.join(bases, [*group, "_bucket"])
+    # a null in the group columns is a group like any other
+    same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    bases = bases.withColumnsRenamed({g: f"_g{i}" for i, g in enumerate(group)} | {"_bucket": "_b"})
+    out = local.join(bases, [F.col("_bucket") == F.col("_b"), *same])
     return out.withColumn(name, (F.col("_base") + F.col("_local")).cast("long")).drop(
-        "_w", "_bucket", "_base", "_local"
+        "_w", "_bucket", "_base", "_local", "_b", *(f"_g{i}" for i in range(len(group)))
     )
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions import columns as C
 from marquee.operators import comments as M
+from marquee.operators.numbering import sequence_numbers
 from marquee.session import scratch_location
-from marquee.sources.catalog_store import CatalogStore
+from marquee.sources.catalog_store import CatalogStore, written
 from marquee.sources.tables import read_catalog, read_raw
 
 #: Arrival time that splits the two batches of the incremental append.
@@ -179,11 +180,14 @@ FROM a JOIN catalog_titles t USING (kind, title_id)
 
 
 def comment_activity_ranked(spark: SparkSession, location: str) -> DataFrame:
-    """Every title discussed on a day with its rank among those of its kind."""
+    """Every title discussed on a day with its rank among those of its kind. A day on which very
+    many titles are discussed is ranked by several tasks."""
     titles = read_catalog(spark, location).titles.select("kind", "title_id", "title")
-    day = Window.partitionBy("posted_on", "kind").orderBy(F.desc("comments"), "title_id")
-    ranked = comment_activity(spark, location).withColumn("rank", F.row_number().over(day))
-    return ranked.join(titles, ["kind", "title_id"]).select("posted_on", "kind", "title_id", "title", "comments", "rank")
+    counts = written(comment_activity(spark, location), "comment-activity").withColumn("fewest", -F.col("comments"))
+    ranked = sequence_numbers(counts, group=["posted_on", "kind"], order=["fewest", "title_id"], name="rank")
+    return ranked.join(titles, ["kind", "title_id"]).select(
+        "posted_on", "kind", "title_id", "title", "comments", F.col("rank").cast("int")
+    )
 
 
 STORED_COMMENTS_SQL = """

@@ -11,6 +11,7 @@ from marquee.operators import browse as B
 from marquee.operators import details as D
 from marquee.operators import quality as Q
 from marquee.operators import shelves
+from marquee.operators.numbering import sequence_numbers
 from marquee.operators.similar import similar_to
 from tests.test_operators import make_catalog
 
@@ -114,3 +115,11 @@ def test_accepted_and_rejected_partition_the_candidates(spark):
         assert report[kind].candidates == part.count()
         assert report[kind].accepted == part.filter("accepted").count()
         assert report[kind].accepted + report[kind].rejected == report[kind].candidates
+
+
+def test_a_null_group_is_numbered_like_others(spark):
+    rows = [(None if i % 3 == 0 else "ab"[i % 2], i) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, i long")
+    got = sequence_numbers(df, group=["g"], order=["i"], buckets=7).collect()
+    want = {(g, i): sum(h == g and j <= i for h, j in rows) for g, i in rows}
+    assert {(r.g, r.i): r.seq for r in got} == want and len(got) == 200
