@@ -6,7 +6,9 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,6 +248,23 @@ def test_texts_of_all_words_have_a_probability_of_one_in_all(spark):
         assert 0.95 < sum(10**r.lm.score * (tree.distinct + 1) ** r.n for r in scored) <= 1 + 1e-9
 
 
+def test_run_filter_takes_little_more_memory_than_its_bits(spark):
+    runs = spark.range(300_000).select(F.xxhash64("id").alias("run"))
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, "false")  # Spark's default
+    tracemalloc.start()
+    try:
+        found = lm._filter(runs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(arrow, before)
+    held = np.array([r.run for r in runs.collect()], "int64")
+    assert found(held).all() and found(~held).mean() < 0.2
+    assert peak < 4 * found.bits.nbytes + 2_000_000
+
+
 def test_odd_rows_and_empty_tables(spark, odd, none):
     bench = spark.createDataFrame([], "item_id long, text string")
     model = languages.fit_languages(none)
