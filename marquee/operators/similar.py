@@ -14,6 +14,8 @@ from marquee.operators import cards
 from marquee.schemas import TITLE_KEY
 from marquee.sources.tables import Catalog
 
+#: Genres of the largest sets that are compared by their parts, at most 255 each.
+MOST_GENRES = 8
 
 
 def rank_order() -> tuple:
@@ -59,37 +61,55 @@ def similar_to(cat: Catalog, kind: str, title_id: int | Column, k: int = 2) -> D
     )
 
 
+def _parts(genres: str) -> Column:
+    """All parts of a sorted genre set but the empty one, each sorted too."""
+    none = F.array(F.array().cast("array<string>"))
+    longer = lambda found, genre: F.concat(found, F.transform(found, lambda part: F.concat(part, F.array(genre))))
+    return F.filter(F.aggregate(genres, none, longer), lambda part: F.size(part) > 0)
+
+
 def similar_titles_all(cat: Catalog, k: int = 2) -> DataFrame:
     """Top ``k`` same-kind recommendations for every stored title with a genre:
     ``kind, title_id, rank, similar_id, shared_genres``.
 
-    A plain self-join on genre is quadratic in the titles of a popular genre.
-    The score depends only on the two genre sets, so distinct sets are paired
-    through the genres they share, whatever their size, and each set offers only
-    its best k+1 titles (newest, then smallest id). Every set keeps the k+1 best
-    offers; a title drops itself from those of its set and keeps k. All limits run
-    partially before their shuffles, and shared genres are counted before titles
-    are joined, so work grows with pairs of distinct sets, not of titles.
+    The score depends only on the two genre sets, and each set offers only its best
+    k+1 titles (newest, then smallest id). Titles that share exactly some genres of a
+    set are met through that part of it: the k+1 best titles that have a part make up
+    all that can rank for it, so work grows with the sets and their parts, not with
+    pairs of sets. Only sets of more than ``MOST_GENRES`` genres, which have too many
+    parts, are paired with the others through single genres. Every set keeps the k+1
+    best offers; a title drops itself from those of its set and keeps k.
     """
     n = k + 1
     links = _stored_links(cat)
     sigs = links.groupBy(*TITLE_KEY).agg(F.array_sort(F.collect_set("genre_name")).alias("sig"))
     dated = sigs.join(cat.titles.select(*TITLE_KEY, "release_date"), TITLE_KEY)
     by_date = (F.desc_nulls_last("release_date"), F.asc("title_id"))
+    large = F.size("sig") > MOST_GENRES
+
+    sig_best = cards.first_k(dated, n, partition=("kind", "sig"), order=by_date).withColumnRenamed("rank", "place")
+    sets = dated.select("kind", "sig").distinct()
+    parts = sig_best.filter(~large).withColumn("part", F.explode(_parts("sig"))).drop("sig")
+    best = cards.first_k(parts, n, partition=("kind", "part"), order=(*by_date, F.asc("place"))).drop("rank")
+    offered = sets.filter(~large).withColumn("part", F.explode(_parts("sig"))).join(best, ["kind", "part"])
+    candidates = offered.groupBy("kind", "sig", "title_id", "release_date", "place").agg(
+        F.max(F.size("part")).alias("shared_genres")
+    )
 
-    sig_best = cards.first_k(dated, n, partition=("kind", "sig"), order=by_date).drop("rank")
-    each = dated.select("kind", "sig").distinct().select("kind", "sig", F.explode("sig").alias("genre"))
-    shared = each.join(each.withColumnRenamed("sig", "cand_sig"), ["kind", "genre"]).groupBy("kind", "sig", "cand_sig")
-    offers = sig_best.select(
-        "kind", F.col("sig").alias("cand_sig"), F.col("title_id").alias("cand_id"), F.col("release_date").alias("cand_date")
+    each = sets.withColumn("genre", F.explode("sig"))
+    others = each.withColumnRenamed("sig", "cand_sig")
+    pairs = each.filter(large).join(others, ["kind", "genre"]).unionByName(
+        each.filter(~large).join(others.filter(F.size("cand_sig") > MOST_GENRES), ["kind", "genre"])
     )
-    candidates = shared.agg(F.count("*").cast("int").alias("shared_genres")).join(offers, ["kind", "cand_sig"])
+    shared = pairs.groupBy("kind", "sig", "cand_sig").agg(F.count("*").cast("int").alias("shared_genres"))
+    of_large = shared.join(sig_best.withColumnRenamed("sig", "cand_sig"), ["kind", "cand_sig"]).drop("cand_sig")
+
     per_sig = cards.first_k(
-        candidates,
+        candidates.unionByName(of_large),
         n,
         partition=("kind", "sig"),
-        order=(F.desc("shared_genres"), F.desc_nulls_last("cand_date"), F.asc("cand_id")),
-    ).select("kind", "sig", "cand_id", "shared_genres", F.col("rank").alias("sig_rank"))
+        order=(F.desc("shared_genres"), *by_date),
+    ).select("kind", "sig", F.col("title_id").alias("cand_id"), "shared_genres", F.col("rank").alias("sig_rank"))
 
     paired = sigs.join(per_sig, ["kind", "sig"]).filter(F.col("cand_id") != F.col("title_id"))
     w = Window.partitionBy(*TITLE_KEY).orderBy("sig_rank")

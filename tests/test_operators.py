@@ -4,6 +4,7 @@ including odd rows: ties, hot keys, nulls and repeated entries."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 
 from pyspark.sql import Window
@@ -84,6 +85,26 @@ def test_similar_titles_all_matches_brute_force(spark):
             assert got == brute_similar(titles, links, k), (seed, k)
 
 
+def test_sets_that_share_a_genre_are_not_paired(spark, monkeypatch):
+    # 300 different sets, all with one common genre
+    sets = [("G", *pair) for pair in itertools.combinations([f"g{i:02}" for i in range(25)], 2)]
+    titles = [("movie", i, dt.date(2020, 1, 1 + i % 9), 5.0, None) for i in range(len(sets))]
+    links = [("movie", i, g) for i, chosen in enumerate(sets) for g in chosen]
+    ranked, first_k = [], cards.first_k
+    monkeypatch.setattr(cards, "first_k", lambda keys, *args, **kw: ranked.append(keys) or first_k(keys, *args, **kw))
+    got = {tuple(r) for r in similar_titles_all(make_catalog(spark, titles, links), 2).collect()}
+    assert got == brute_similar(titles, links, 2)
+    assert max(keys.count() for keys in ranked) <= 7 * 3 * len(sets)
+
+
+def test_large_genre_sets_rank_with_small_ones(spark):
+    rnd = random.Random(5)
+    titles = [("movie", i, dt.date(2020, 1, 1 + i % 4), 5.0, None) for i in range(60)]
+    links = [("movie", i, f"G{g}") for i in range(60) for g in rnd.sample(range(14), rnd.choice((1, 2, 3, 8, 9, 12)))]
+    got = {tuple(r) for r in similar_titles_all(make_catalog(spark, titles, links), 3).collect()}
+    assert got == brute_similar(titles, links, 3)
+
+
 def test_similar_to_agrees_with_all_titles_job(spark):
     titles, links = random_catalog(7)
     cat = make_catalog(spark, titles, links)
