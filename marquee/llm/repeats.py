@@ -23,6 +23,8 @@ from marquee.llm.tables import documents, stored
 ANCHOR = 24
 #: Bytes whose anchors are found at once.
 PIECE = 1 << 20
+#: Passages of a batch that are cut out and merged at once, about.
+AT_ONCE = 1 << 16
 #: Marks for anchors held by several documents: 32 MB, whatever their number.
 MARKS = 1 << 28
 #: Different passages of one anchor that one task compares; more are compared run by run.
@@ -102,6 +104,19 @@ def _shared_anchors(texts: DataFrame, length: int) -> np.ndarray:
     return bits
 
 
+def _merged(joined, ids, starts, places, sizes, anchors, inner) -> pd.DataFrame:
+    """The rows of :func:`_shared_passages` for passages that start at ``starts`` of the joined texts
+    and at ``places`` of their own."""
+    found = [joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
+    codes, distinct = pd.factorize(np.array(found, object))
+    order = np.argsort(codes, kind="stable")
+    first = np.searchsorted(codes[order], np.arange(len(distinct)))
+    around = [bytes((i,)) + p[:i] + p[i + ANCHOR :] for p, i in zip(distinct, inner[order][first].tolist())]
+    pairs = np.stack([ids, places], axis=1)[order]
+    packed = [pairs[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])]
+    return pd.DataFrame({"anchor": anchors.view("int64")[order][first], "passage": around, "places": packed})
+
+
 def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
     """``anchor, passage, places``: passages with shared anchors, equal ones of a batch in one row.
     ``passage`` holds the place of the anchor and the bytes around it (see :func:`_whole`),
@@ -113,16 +128,15 @@ def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             joined, bounds, *found = _batch_passages(batch, length)
             one, two = (bits[m >> 3] >> (m & 7).astype("uint8") & 1 for m in _marks(_number(found[3])))
-            rows, starts, sizes, anchors, inner = (part[(one & two).astype(bool)] for part in found)
-            found = [joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
-            codes, distinct = pd.factorize(np.array(found, object))
-            order = np.argsort(codes, kind="stable")
-            first = np.searchsorted(codes[order], np.arange(len(distinct)))
-            around = [bytes((i,)) + p[:i] + p[i + ANCHOR :] for p, i in zip(distinct, inner[order][first].tolist())]
-            texts_start = np.concatenate([[0], bounds])[rows]
-            places = np.stack([batch["doc_id"].to_numpy("int64")[rows], starts - texts_start], axis=1)[order]
-            packed = [places[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])]
-            yield pd.DataFrame({"anchor": anchors.view("int64")[order][first], "passage": around, "places": packed})
+            found = [part[(one & two).astype(bool)] for part in found]
+            texts_start, ids = np.concatenate([[0], bounds]), batch["doc_id"].to_numpy("int64")
+            # equal passages have equal anchors, so those of a share of the anchors can be merged by themselves
+            shares = -(-len(found[0]) // AT_ONCE)
+            share = found[3] % np.uint64(max(shares, 1))
+            for i in range(shares):
+                rows, starts, sizes, anchors, inner = (part[share == i] for part in found)
+                if len(rows):
+                    yield _merged(joined, ids[rows], starts, starts - texts_start[rows], sizes, anchors, inner)
 
     return texts.mapInPandas(cut, "anchor long, passage binary, places binary")
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import repeats
 
@@ -49,6 +50,14 @@ def test_documents_lose_repeated_bytes_only(spark, texts):
     assert found == plain_removal(enumerate(texts), 50)
 
 
+def test_passages_are_merged_a_share_at_a_time(spark, texts, monkeypatch):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").filter("text is not null").select("doc_id", F.col("text").cast("binary")).coalesce(1)
+    rows = lambda: sorted((r.anchor, bytes(r.passage), bytes(r.places)) for r in repeats._shared_passages(frame, 50).collect())
+    whole = rows()
+    monkeypatch.setattr(repeats, "AT_ONCE", 100)
+    assert len(whole) > 200 and rows() == whole
+
+
 def test_odd_rows(spark):
     text = "b" * 60
     frame = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")
