@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -30,8 +30,8 @@ class AppendResult:
     rejected: DataFrame
 
 
-def first_received(posts: DataFrame) -> DataFrame:
-    """One row per submission: its first received copy.
+def first_received(posts: DataFrame, *kept: str | Column) -> DataFrame:
+    """One row per submission: its first received copy, or only the columns ``kept`` of it.
 
     ``min_by`` aggregates partially on the map side, so a submission replayed
     many times never gathers its copies in one task. Copies received at the
@@ -39,10 +39,8 @@ def first_received(posts: DataFrame) -> DataFrame:
     content breaks the tie, so every run keeps the same one.
     """
     rest = [c for c in POST_COLUMNS if c != "submission_id"]
-    first = posts.groupBy("submission_id").agg(
-        F.min_by(F.struct(*rest), F.struct("received_at", F.xxhash64(*rest))).alias("p")
-    )
-    return first.select("submission_id", "p.*")
+    copies = posts.select("submission_id", F.struct(*(kept or rest)).alias("p"), F.struct("received_at", F.xxhash64(*rest)).alias("order"))
+    return copies.groupBy("submission_id").agg(F.min_by("p", "order").alias("p")).select("submission_id", "p.*")
 
 
 def check_posts(posts: DataFrame, titles: DataFrame) -> DataFrame:
@@ -104,10 +102,11 @@ def count_comments(posts: DataFrame, titles: DataFrame, by: list[str]) -> DataFr
     """Accepted posts per ``by``, which holds ``kind`` and ``title_id`` and may hold ``posted_on``.
 
     Posts are counted before titles are joined, so a title with very many posts meets the join
-    as a few rows."""
+    as a few rows. Names and bodies are measured where they are read and not sorted or sent on."""
     fits = lambda name, most: F.coalesce(C.code_points(name) <= most, F.lit(True))
-    good = first_received(posts).filter(fits("name", C.COMMENT_NAME_MAX) & fits("body", C.COMMENT_BODY_MAX))
-    counts = good.withColumn("posted_on", C.utc_date("submitted_at")).groupBy(*by).agg(F.count(F.lit(1)).alias("comments"))
+    short = (fits("name", C.COMMENT_NAME_MAX) & fits("body", C.COMMENT_BODY_MAX)).alias("short")
+    first = first_received(posts, "kind", "title_id", C.utc_date("submitted_at").alias("posted_on"), short)
+    counts = first.filter("short").groupBy(*by).agg(F.count(F.lit(1)).alias("comments"))
     return counts.join(titles.select("kind", "title_id"), ["kind", "title_id"], "left_semi").select(*by, "comments")
 
 

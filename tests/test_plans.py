@@ -44,6 +44,12 @@ def test_images_never_grouped_or_sorted(spark, job):
             assert not re.search(r"\b(poster|background|picture|content)#", order), line
 
 
+def test_counting_comments_sorts_no_texts(spark):
+    plan = executed(maintenance.title_detail_pages(spark, data_dir("sf0.01")))
+    passed_on = [line for line in plan.splitlines() if re.search(r"Aggregate\(key.*submission_id", line)]
+    assert passed_on and not any(re.search(r"\b(name|body)#", line) for line in passed_on)
+
+
 def scans(df) -> list[str]:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
