@@ -7,6 +7,7 @@ import random
 import re
 import time
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, languages, lm, near_duplicates, outliers, packing, pages, personal_data, quality
 from marquee.llm.components import components
+from marquee.session import shared_folder
 
 DOCS = "doc_id long, text string, lang string, source string, n_words int, score double"
 ODD = [None, "", " \n\t ", "word", "word", "é" * 30, "a b c " * 3000, "\x00 ퟿ 😀", "1.2.3.4 a@b.c"]
@@ -248,6 +250,16 @@ def test_texts_of_all_words_have_a_probability_of_one_in_all(spark):
         assert 0.95 < sum(10**r.lm.score * (tree.distinct + 1) ** r.n for r in scored) <= 1 + 1e-9
 
 
+def test_fit_leaves_only_the_table_of_runs(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    corpus = spark.createDataFrame([(t,) for t in ("m n o x", "k n o y", "j o z") for _ in range(30)], "text string")
+    words = lm.word_counts(corpus)
+    before = {p.name for p in folder.iterdir()} if folder.exists() else set()
+    tree = lm.fit_suffix_tree(corpus, words)
+    assert tree.longest == 4 and tree.known.bits.any()
+    assert [p.name.rsplit("-", 1)[0] for p in folder.iterdir() if p.name not in before] == ["runs"]
+
+
 def test_run_filter_takes_little_more_memory_than_its_bits(spark):
     runs = spark.range(300_000).select(F.xxhash64("id").alias("run"))
     arrow = "spark.sql.execution.arrow.pyspark.enabled"
