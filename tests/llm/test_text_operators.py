@@ -260,6 +260,18 @@ def test_fit_leaves_only_the_table_of_runs(spark):
     assert [p.name.rsplit("-", 1)[0] for p in folder.iterdir() if p.name not in before] == ["runs"]
 
 
+def test_scoring_leaves_no_runs_of_texts(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    corpus = spark.createDataFrame([(f"a b c{i % 9} d{i}",) for i in range(90)] + [(None,)], "text string")
+    words = lm.word_counts(corpus)
+    tree = lm.fit_suffix_tree(corpus, words, least_word=0.5)
+    before = {p.name for p in folder.iterdir()}
+    scored = lm.log_probabilities(corpus, words, tree)
+    left = [p for p in folder.iterdir() if p.name not in before]
+    assert {p.name.rsplit("-", 1)[0] for p in left} == {"scored-texts"}
+    assert scored.count() == 91 and scored.columns == ["lm"] and set(scored.select("lm.*").columns) == {"n_tokens", "n_known", "base", "score"}
+
+
 def test_run_filter_takes_little_more_memory_than_its_bits(spark):
     runs = spark.range(300_000).select(F.xxhash64("id").alias("run"))
     arrow = "spark.sql.execution.arrow.pyspark.enabled"
